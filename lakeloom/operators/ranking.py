@@ -151,9 +151,12 @@ def quantile_bins(
     """
     inner = [i / q for i in range(1, q)]
     names = [f"e{i}" for i in range(1, q)]
+    # One scalar subquery; its repeated uses below are planned once (subquery reuse).
     edges = exact_quantiles(df, value, inner, names=names).select(F.array(*names).alias("edges")).scalar()
     v = F.col(value).cast("double")
-    b = F.size(F.filter(edges, lambda e: e < v)) + 1
+    b = F.lit(1)
+    for i in range(1, q):
+        b = b + F.when(F.element_at(edges, i) < v, 1).otherwise(0)
     if reverse:
         b = F.lit(q + 1) - b
     return df.withColumn(out, F.when(F.col(value).isNotNull(), b.cast("int")))
