@@ -141,3 +141,20 @@ def count_back(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def append_table(df: DataFrame, name: str, root: str | None = None) -> None:
+    """Append rows to catalog table ``name`` (created on first use); existing files are never touched.
+
+    Each append writes new files next to the earlier ones through
+    ``insertInto``, so readers of the table see all appended batches.
+    """
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(name):
+        base = (root or table_root(spark)).rstrip("/")
+        path = f"{base}/{name.replace('.', '/')}/data"
+        if "." in name:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(name.rsplit('.', 1)[0])}")
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        spark.sql(f"CREATE TABLE {_quote(name)} ({ddl}) USING parquet LOCATION '{path}'")
+    df.write.insertInto(name)
