@@ -74,11 +74,13 @@ def ingest_price_files(bars: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------- silver
 
 
-def clean_prices(bronze: DataFrame) -> DataFrame:
-    """Silver prices: typed, validated, one row per (ticker, date).
+def validate_prices(bronze: DataFrame) -> DataFrame:
+    """Typed bronze rows that pass every price rule; repeated (ticker, date) rows are still present.
 
-    NaN prices count as NULL. Among valid rows of one (ticker, date) the one
-    greatest by volume, adj_close, close, open, high, low is kept.
+    date must read strictly as yyyy-MM-dd; volume is a decimal number with
+    the fraction dropped; NaN prices count as NULL. A row needs ticker, date,
+    adj_close and volume, non-negative open/high/low/close, positive
+    adj_close and volume, and high >= low.
     """
     typed = bronze.select(
         F.col("ticker"),
@@ -86,7 +88,7 @@ def clean_prices(bronze: DataFrame) -> DataFrame:
         *[nan_to_null(F.col(c).cast("double")).alias(c) for c in ["open", "high", "low", "close", "adj_close"]],
         parse_whole_number("volume", "bigint").alias("volume"),
     )
-    valid = typed.where(
+    return typed.where(
         F.col("ticker").isNotNull()
         & F.col("date").isNotNull()
         & (F.col("open") >= 0)
@@ -97,8 +99,19 @@ def clean_prices(bronze: DataFrame) -> DataFrame:
         & (F.col("volume") > 0)
         & (F.col("high") >= F.col("low"))
     )
-    order = [(c, "desc") for c in ["volume", "adj_close", "close", "open", "high", "low"]]
-    return dedup_by_key(valid, ["ticker", "date"], order)
+
+
+# Among valid rows of one (ticker, date) the greatest by these columns, in order, is kept.
+PRICE_PREFERENCE = [(c, "desc") for c in ["volume", "adj_close", "close", "open", "high", "low"]]
+
+
+def dedup_prices(valid: DataFrame) -> DataFrame:
+    return dedup_by_key(valid, ["ticker", "date"], PRICE_PREFERENCE)
+
+
+def clean_prices(bronze: DataFrame) -> DataFrame:
+    """Silver prices: typed, validated, one row per (ticker, date)."""
+    return dedup_prices(validate_prices(bronze))
 
 
 def clean_companies(raw: DataFrame) -> DataFrame:

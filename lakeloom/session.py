@@ -64,10 +64,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder; streaming queries keep their state below it."""
+    """The shared checkpoint folder (``spark.checkpoint.dir``); streaming state is kept below it.
+
+    Where a session has no such setting, a folder inside the session's
+    warehouse is used, which is shared storage wherever the warehouse is.
+    """
     path = ensure_checkpoint_dir(spark)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set on this session")
+        path = table_root(spark).rstrip("/") + "/_checkpoints"
     return path
 
 
