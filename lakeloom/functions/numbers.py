@@ -44,9 +44,12 @@ def parse_whole_number(c: ColumnOrName, to: str = "bigint") -> Column:
 
 
 def parse_int(c: ColumnOrName, to: str = "int") -> Column:
-    """Text that is an integer (optional sign) in range of the target type; otherwise NULL."""
-    text = _col(c)
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), try_cast(text, to))
+    """Text that is an integer (optional sign) in range of the target type; otherwise NULL.
+
+    Under ANSI rules a text cast accepts only integer syntax, so text with a
+    fraction or other characters gives NULL here.
+    """
+    return try_cast(F.trim(_col(c)), to)
 
 
 def affine_clamp(c: ColumnOrName, m=1.0, b=0.0, lo=None, hi=None) -> Column:

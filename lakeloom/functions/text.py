@@ -74,8 +74,9 @@ def split_lines(c: ColumnOrName) -> Column:
 
 def last_line(c: ColumnOrName) -> Column:
     """The last line of a text after removing one final line terminator."""
-    body = F.regexp_replace(_col(c), r"(?:\r\n|\r|\n)\z", "")
-    return F.regexp_extract(body, r"([^\r\n]*)\z", 1)
+    unified = F.regexp_replace(_col(c), r"\r\n?", "\n")
+    body = F.regexp_replace(unified, r"\n\z", "")
+    return F.substring_index(body, "\n", -1)
 
 
 def strip_space(c: ColumnOrName) -> Column:
@@ -83,10 +84,14 @@ def strip_space(c: ColumnOrName) -> Column:
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
 
 
+def fields(c: ColumnOrName) -> Column:
+    """The white-space separated fields of a text, after trimming, as an array."""
+    return F.split(strip_space(c), r"\s+", -1)
+
+
 def field(c: ColumnOrName, n: int) -> Column:
     """Field n (1-based) of a text split on runs of white space after trimming; NULL when absent."""
-    fields = F.split(strip_space(c), r"\s+", -1)
-    return F.try_element_at(fields, F.lit(n))
+    return F.try_element_at(fields(c), F.lit(n))
 
 
 def key_value(c: ColumnOrName, key: str) -> Column:

@@ -95,8 +95,9 @@ def grade_linear_fit(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _line(spark, d):
-    fit = S.linear_fit(_training(spark, d), "study_hours", "grade").select("slope", "intercept")
-    return fit.select("slope").scalar(), fit.select("intercept").scalar()
+    """Slope and intercept of the grade line (one aggregate row), as literals."""
+    fit = S.linear_fit(_training(spark, d), "study_hours", "grade").select("slope", "intercept").first()
+    return F.lit(fit["slope"]).cast("double"), F.lit(fit["intercept"]).cast("double")
 
 
 def grade_fit_residuals(spark: SparkSession, d: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeloom.plans import text_search as G
+from lakeloom.session import materialize
 from lakeloom.sources.files import write_lines
 from lakeloom.tables import load
 
@@ -17,7 +18,7 @@ def _lines(spark, d):
 
 def grep_documents(spark: SparkSession, d: str) -> DataFrame:
     """Matching lines of the corpus; the matched lines are also published as a UTF-8 text table."""
-    matches = G.search_lines(_lines(spark, d), LICENSE_REGEX)
+    matches = materialize(G.search_lines(_lines(spark, d), LICENSE_REGEX))
     write_lines(matches, "line", "search.grep_matches")
     return matches
 

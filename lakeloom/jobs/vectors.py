@@ -23,6 +23,6 @@ SELECT vec_id, CAST(len(embedding) AS INTEGER) AS dims,
             ELSE list_sum(list_transform(embedding, lambda x: CAST(x AS DOUBLE))) / len(embedding) END AS mean,
        CAST(embedding[1] AS DOUBLE) AS first,
        list_transform(embedding, lambda x: CAST(x AS DOUBLE) * 2.0) AS scaled,
-       list_concat(embedding, embedding) AS repeated
+       CASE WHEN embedding IS NOT NULL THEN list_concat(embedding, embedding) END AS repeated
 FROM embeddings
 """

@@ -146,17 +146,18 @@ def quantile_bins(
 
     bin = 1 + number of inner edges strictly below the value, so the minimum
     is in bin 1, bins are right-closed, and repeated edges collapse to the
-    lowest bin. ``reverse`` gives q + 1 - bin. The edges are one scalar
-    subquery: a single row, computed once per query.
+    lowest bin. ``reverse`` gives q + 1 - bin. The edges are computed by one
+    distributed job that returns a single row.
     """
     inner = [i / q for i in range(1, q)]
     names = [f"e{i}" for i in range(1, q)]
-    # One scalar subquery; its repeated uses below are planned once (subquery reuse).
-    edges = exact_quantiles(df, value, inner, names=names).select(F.array(*names).alias("edges")).scalar()
+    # The edges are one aggregate row (q - 1 numbers); they enter the plan as literals.
+    row = exact_quantiles(df, value, inner, names=names).first()
+    edges = [row[n] if row is not None else None for n in names]
     v = F.col(value).cast("double")
     b = F.lit(1)
-    for i in range(1, q):
-        b = b + F.when(F.element_at(edges, i) < v, 1).otherwise(0)
+    for e in edges:
+        b = b + F.when(F.lit(e).cast("double") < v, 1).otherwise(0)
     if reverse:
         b = F.lit(q + 1) - b
     return df.withColumn(out, F.when(F.col(value).isNotNull(), b.cast("int")))

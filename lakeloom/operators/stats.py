@@ -1,9 +1,9 @@
 """Descriptive statistics, density estimates and least-squares regression as Spark aggregations.
 
 Everything is exact except ``approx_quantiles``. Table-wide values (means,
-extremes, fitted coefficients) are scalar subqueries: computed once by a
-two-stage aggregation and broadcast as a literal, never gathered by hand on
-the driver. Density estimates first reduce the data to (value, count)
+extremes, fitted coefficients) come from one two-stage aggregation that
+returns a single row; they enter later plans as literals or as a scalar
+subquery, so no input row ever travels to the driver. Density estimates first reduce the data to (value, count)
 pairs, so their cost grows with the number of distinct values, not rows.
 """
 
@@ -12,10 +12,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from lakeloom.operators.ranking import exact_quantiles
 
@@ -110,13 +108,17 @@ def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
     lo = F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0"))
     hi = F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0"))
     bounds = stats.where(F.col("lo0").isNotNull()).select(lo.alias("lo"), hi.alias("hi"))
-    lo_s = bounds.select("lo").scalar()
-    w_s = bounds.select((F.col("hi") - F.col("lo")) / bins).scalar()
+    row = bounds.first()
+    if row is None:
+        return df.sparkSession.createDataFrame([], "bin int, lower double, upper double, rows bigint")
+    lo_v, hi_v = row["lo"], row["hi"]
     b = F.lit(1)
     for i in range(1, bins):
-        b = b + F.when(F.col("x") >= lo_s + w_s * i, 1).otherwise(0)
+        b = b + F.when(F.col("x") >= F.lit(lo_v + i * (hi_v - lo_v) / bins), 1).otherwise(0)
     counts = vals.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("rows"))
-    grid = bounds.select(F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"), "lo", "hi")
+    grid = df.sparkSession.range(1, bins + 1).select(
+        F.col("id").alias("bin"), F.lit(lo_v).alias("lo"), F.lit(hi_v).alias("hi")
+    )
     grid = grid.select(
         F.col("bin").cast("int"),
         (F.col("lo") + (F.col("bin") - 1) * (F.col("hi") - F.col("lo")) / bins).alias("lower"),
@@ -169,56 +171,74 @@ def _kde_sums(values: DataFrame, col: str, points: Sequence[Column], h: Column)
     return counted.agg(*sums)
 
 
+def _spread(df: DataFrame, col: str):
+    """Count, mean and sample deviation of a column: one aggregate row."""
+    return df.agg(F.count(col).alias("n"), F.avg(col).alias("m"), F.stddev_samp(col).alias("s")).first()
+
+
 def kernel_density(df: DataFrame, col: str, points: Sequence[float]) -> DataFrame:
     """Gaussian density with Scott's bandwidth h = s * n^(-1/5), at fixed points.
 
     NULL when there are fewer than two values or no spread.
     """
-    stats = df.agg(F.count(col).alias("n"), F.stddev_samp(col).alias("s"))
-    n = stats.select("n").scalar()
-    s = stats.select("s").scalar()
-    h = s * F.pow(n.cast("double"), F.lit(-0.2))
-    sums = _kde_sums(df, col, [F.lit(float(p)) for p in points], h)
-    ok = (n >= 2) & (s > 0)
-    dens = [F.when(ok, F.col(f"_s{i}") / (n * h * F.lit(SQRT_2PI))) for i in range(len(points))]
-    arr = sums.select(F.array(*[F.struct(F.lit(float(p)).alias("point"), d.alias("density")) for p, d in zip(points, dens)]).alias("a"))
+    st = _spread(df, col)
+    n, s = st["n"], st["s"]
+    ok = n is not None and n >= 2 and s is not None and s > 0
+    h = s * n ** -0.2 if ok else 1.0
+    sums = _kde_sums(df, col, [F.lit(float(p)) for p in points], F.lit(h))
+    norm = n * h * SQRT_2PI if ok else 1.0
+    dens = [F.col(f"_s{i}") / F.lit(norm) if ok else F.lit(None).cast("double") for i in range(len(points))]
+    arr = sums.select(
+        F.array(*[F.struct(F.lit(float(p)).alias("point"), d.alias("density")) for p, d in zip(points, dens)]).alias("a")
+    )
     return arr.select(F.inline("a"))
 
 
 def sigma_bands(df: DataFrame, col: str, ks: Sequence[int] = (1, 2, 3)) -> DataFrame:
     """Mean plus and minus k deviations, with the kernel density at each bound."""
-    stats = df.agg(F.count(col).alias("n"), F.avg(col).alias("m"), F.stddev_samp(col).alias("s"))
-    n = stats.select("n").scalar()
-    m = stats.select("m").scalar()
-    s = stats.select("s").scalar()
-    h = s * F.pow(n.cast("double"), F.lit(-0.2))
-    points = []
+    st = _spread(df, col)
+    n, m, s = st["n"], st["m"], st["s"]
+    ok = n is not None and n >= 2 and s is not None and s > 0
+    h = s * n ** -0.2 if ok else 1.0
+    bounds = []
     for k in ks:
-        points += [m - s * k, m + s * k]
-    sums = _kde_sums(df, col, points, h)
-    ok = (n >= 2) & (s > 0)
-    norm = n * h * F.lit(SQRT_2PI)
+        lo = m - k * s if m is not None and s is not None else None
+        hi = m + k * s if m is not None and s is not None else None
+        bounds.append((k, lo, hi))
+    points = []
+    for _, lo, hi in bounds:
+        points += [F.lit(lo if lo is not None else 0.0), F.lit(hi if hi is not None else 0.0)]
+    sums = _kde_sums(df, col, points, F.lit(h))
+    norm = n * h * SQRT_2PI if ok else 1.0
     rows = []
-    for i, k in enumerate(ks):
+    for i, (k, lo, hi) in enumerate(bounds):
+        dens_lo = F.col(f"_s{2 * i}") / F.lit(norm) if ok else F.lit(None).cast("double")
+        dens_hi = F.col(f"_s{2 * i + 1}") / F.lit(norm) if ok else F.lit(None).cast("double")
         rows.append(
             F.struct(
                 F.lit(k).cast("int").alias("k"),
-                (m - s * k).alias("lower"),
-                (m + s * k).alias("upper"),
-                F.when(ok, F.col(f"_s{2 * i}") / norm).alias("lower_density"),
-                F.when(ok, F.col(f"_s{2 * i + 1}") / norm).alias("upper_density"),
+                F.lit(lo).cast("double").alias("lower"),
+                F.lit(hi).cast("double").alias("upper"),
+                dens_lo.alias("lower_density"),
+                dens_hi.alias("upper_density"),
             )
         )
     return sums.select(F.array(*rows).alias("a")).select(F.inline("a"))
 
 
-def minmax_scale(df: DataFrame, cols: Sequence[str], names: Sequence[str]) -> Column:
-    """Columns rescaled to 0..1 by their min and max (0 for a constant column)."""
+def minmax_scale(df: DataFrame, cols: Sequence[str], names: Sequence[str]) -> dict[str, Column]:
+    """Columns rescaled to 0..1 by their min and max (0 for a constant column); one aggregate row."""
+    ext = df.agg(*[F.min(c).alias(f"lo{i}") for i, c in enumerate(cols)],
+                 *[F.max(c).alias(f"hi{i}") for i, c in enumerate(cols)]).first()
     out = {}
-    for c, name in zip(cols, names):
-        lo = df.agg(F.min(c)).scalar()
-        hi = df.agg(F.max(c)).scalar()
-        out[name] = F.when(hi == lo, F.lit(0.0)).otherwise((F.col(c) - lo) / (hi - lo))
+    for i, (c, name) in enumerate(zip(cols, names)):
+        lo, hi = ext[f"lo{i}"], ext[f"hi{i}"]
+        if lo is None or hi is None:
+            out[name] = F.lit(None).cast("double")
+        elif hi == lo:
+            out[name] = F.when(F.col(c).isNotNull(), F.lit(0.0))
+        else:
+            out[name] = (F.col(c) - F.lit(lo)) / F.lit(hi - lo)
     return out
 
 
@@ -259,10 +279,17 @@ def linear_fit(df: DataFrame, x: str, y: str) -> DataFrame:
         (F.col("n") > 2) & (F.col("sxx") > 0) & F.col("r").isNotNull(),
         F.sqrt(F.greatest(F.lit(0.0), 1 - F.col("r") * F.col("r")) * F.col("syy") / F.col("sxx") / (F.col("n") - 2)),
     )
-    fit = fit.withColumn("std_err", stderr)
-    t = F.when(F.col("std_err") > 0, F.col("slope") / F.col("std_err"))
-    p = F.when(F.col("std_err") == 0, F.lit(0.0)).otherwise(student_t_two_sided(t, (F.col("n") - 2).cast("double")))
-    return fit.select("n", "slope", "intercept", "r", "std_err", p.alias("p_value"))
+    fit = fit.withColumn("std_err", stderr).select("n", "slope", "intercept", "r", "std_err").first()
+    # The fit is one aggregate row; the t tail (which Spark SQL lacks) is evaluated on it directly.
+    p = None
+    if fit["std_err"] is not None and fit["n"] is not None and fit["n"] > 2:
+        if fit["std_err"] == 0:
+            p = 0.0
+        else:
+            p = t_two_sided_p(fit["slope"] / fit["std_err"], float(fit["n"] - 2))
+    values = [(fit["n"], fit["slope"], fit["intercept"], fit["r"], fit["std_err"], p)]
+    schema = "n bigint, slope double, intercept double, r double, std_err double, p_value double"
+    return df.sparkSession.createDataFrame(values, schema)
 
 
 def _betacf(a: float, b: float, x: float) -> float:
@@ -311,17 +338,5 @@ def t_two_sided_p(t: float, dof: float) -> float:
     return regularized_beta(dof / 2.0, 0.5, dof / (dof + t * t))
 
 
-@F.pandas_udf(DoubleType())
-def _t_p_udf(t: pd.Series, dof: pd.Series) -> pd.Series:
-    out = [None if (pd.isna(a) or pd.isna(b)) else t_two_sided_p(float(a), float(b)) for a, b in zip(t, dof)]
-    return pd.Series(out, dtype="float64")
-
-
-def student_t_two_sided(t: Column, dof: Column) -> Column:
-    """Two-sided tail of Student's t. Spark has no t distribution, so this small vectorised
-    function is evaluated on the (one-row) fit result only."""
-    return _t_p_udf(t, dof)
-
-
 def approx_quantiles(df: DataFrame, col: str, qs: Sequence[float], accuracy: int = 10000) -> DataFrame:
     return df.agg(F.percentile_approx(col, list(qs), accuracy).alias("values"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lakeloom.functions.dates import elapsed_days, parse_timestamp_ntz, year_month
 from lakeloom.operators.ranking import exact_quantiles, quantile_bins, rank_bins, rank_first
 from lakeloom.operators.relational import label_when, top_groups
+from lakeloom.session import materialize
 
 RAW_NAMES = {
     "Invoice": "invoice_no",
@@ -104,7 +105,7 @@ def central_summary(values: DataFrame, col: str) -> DataFrame:
 
 def invoice_distribution(amounts: DataFrame, q: float = 0.85) -> DataFrame:
     """Central summary of invoice amounts, for all invoices and for those at or below the q quantile."""
-    vals = amounts.select(F.col("invoice_amount").cast("double").alias("v"))
+    vals = materialize(amounts.select(F.col("invoice_amount").cast("double").alias("v")))
     cut = exact_quantiles(vals, "v", [q], names=["cut"]).select("cut").scalar()
     everyone = central_summary(vals, "v").select(F.lit("all").alias("population"), "*")
     trimmed = central_summary(vals.where(F.col("v") <= cut), "v").select(F.lit("upto_p85").alias("population"), "*")
@@ -204,7 +205,8 @@ def rfm_clean(tx: DataFrame, as_of: str = "2012-01-01 00:00:00") -> DataFrame:
 
 def rfm_scores(rfm: DataFrame) -> DataFrame:
     """Quintile scores: recency reversed, frequency by unique rank, monetary direct, and their code."""
-    n = rfm.agg(F.count(F.lit(1))).scalar()
+    rfm = materialize(rfm)
+    n = F.lit(rfm.count())
     scored = quantile_bins(rfm, "recency", 5, out="r_score", reverse=True)
     scored = quantile_bins(scored, "monetary", 5, out="m_score")
     scored = rank_first(scored, "frequency", "customer_id", out="_f_rank")

@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every session should carry: adaptive execution re-plans joins and
 # coalesces shuffle partitions at run time, and skewed joins are split.
@@ -83,3 +83,17 @@ def table_root(spark: SparkSession) -> str:
 def new_run_id() -> str:
     """Identifier of one run; snapshots written by a run live under it."""
     return uuid.uuid4().hex
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where one intermediate result feeds several aggregations (scalar
+    subqueries, quantile edges): the upstream plan runs once, and a lost
+    executor costs a re-read of the written copy instead of a recomputation
+    of the whole lineage.
+    """
+    spark = df.sparkSession
+    if not ensure_checkpoint_dir(spark):
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)
