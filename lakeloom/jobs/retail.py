@@ -113,6 +113,20 @@ def top_countries_by_revenue(spark: SparkSession, d: str) -> DataFrame:
     return R.top_countries_by_revenue(_tx(spark, d))
 
 
+def champion_customers(spark: SparkSession, d: str) -> DataFrame:
+    """Customers scoring 5 on recency, frequency and monetary value (code '555')."""
+    scores = R.rfm_scores(R.rfm_all(_tx(spark, d)))
+    return R.customers_with_code(scores, "555").select("customer_id", "recency", "frequency", "monetary")
+
+
+def rfm_code_counts(spark: SparkSession, d: str) -> DataFrame:
+    return R.rfm_code_counts(R.rfm_scores(R.rfm_all(_tx(spark, d))))
+
+
+def customers_per_country(spark: SparkSession, d: str) -> DataFrame:
+    return R.customers_per_country(_tx(spark, d))
+
+
 # ------------------------------------------------------------ reference SQL
 
 PREPARE_TRANSACTIONS_SQL = """
@@ -287,3 +301,15 @@ SELECT CAST(row_number() OVER (ORDER BY revenue DESC, country) AS INTEGER) AS ra
 FROM (SELECT country, CAST(sum(line_amount) AS DECIMAL(38,2)) AS revenue FROM {_TX} GROUP BY country) t
 ORDER BY revenue DESC, country LIMIT 5
 """
+
+CHAMPION_CUSTOMERS_SQL = f"""
+SELECT customer_id, recency, frequency, monetary FROM ({RFM_SCORES_SQL}) s WHERE rfm_code = '555'
+"""
+
+RFM_CODE_COUNTS_SQL = f"""
+SELECT rfm_code, count(*) AS customers FROM ({RFM_SCORES_SQL}) s GROUP BY rfm_code ORDER BY customers DESC, rfm_code
+"""
+
+CUSTOMERS_PER_COUNTRY_SQL = f"""
+SELECT country, count(DISTINCT customer_id) AS customers FROM {_TX} WHERE customer_id IS NOT NULL GROUP BY country
+"""

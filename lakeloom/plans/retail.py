@@ -299,3 +299,26 @@ def null_profile(df: DataFrame) -> DataFrame:
     return stacked.select(
         "column_name", "data_type", F.col("missing").cast("bigint"), (F.col("_rows") - F.col("missing")).cast("bigint").alias("present")
     )
+
+
+def customers_with_code(scores: DataFrame, code: str) -> DataFrame:
+    """Customers whose three-digit RFM code equals ``code`` ('555' are the best, '111' the least engaged)."""
+    return scores.where(F.col("rfm_code") == code)
+
+
+def rfm_code_counts(scores: DataFrame) -> DataFrame:
+    """Customers per RFM code, largest first."""
+    return (
+        scores.groupBy("rfm_code")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("customers"))
+        .orderBy(F.col("customers").desc(), F.col("rfm_code"))
+    )
+
+
+def customers_per_country(tx: DataFrame) -> DataFrame:
+    """Distinct identified customers per country (a customer buying from two countries counts in both)."""
+    return (
+        tx.where(F.col("customer_id").isNotNull())
+        .groupBy("country")
+        .agg(F.count_distinct("customer_id").cast("bigint").alias("customers"))
+    )
