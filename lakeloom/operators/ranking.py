@@ -4,6 +4,8 @@ A window with no partition key (``row_number().over(Window.orderBy(...))``)
 moves every row into one task. These operators instead range-partition the
 rows, number them inside each range and add the sizes of the earlier ranges,
 which come from a table with one row per (range, group) and so stay small.
+The range-partitioned rows are checkpointed first, so that the sizes and the
+numbering are computed from one and the same split of the rows.
 
 Exact quantiles first reduce the input to (value, count) pairs with a
 partial aggregation, so repeated and hot values shrink before any shuffle,
@@ -17,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeloom.session import materialize
+
 _PART = "_range_part"
 
 
@@ -52,7 +56,10 @@ def running_count(
     n = _partitions(df, num_partitions)
     keys = [F.col(b) for b in by] + _sort_exprs(order)
     w = F.col(weight) if weight else F.lit(1).cast("bigint")
-    parted = df.repartitionByRange(n, *keys).withColumn(_PART, F.spark_partition_id()).withColumn("_w", w)
+    # The range-partitioned rows are written once to the checkpoint folder: both uses below (range sizes
+    # and numbering inside a range) then see the same split, which a second sampling pass could change.
+    ranged = materialize(df.repartitionByRange(n, *keys))
+    parted = ranged.withColumn(_PART, F.spark_partition_id()).withColumn("_w", w)
 
     # One row per (range, group): the weight it holds, then the weight of earlier ranges of the group.
     sizes = parted.groupBy(_PART, *by).agg(F.sum("_w").alias("_size"))
