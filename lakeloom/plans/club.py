@@ -126,7 +126,9 @@ def member_facility_pairs(
     """Distinct (member full name, facility name) for bookings of facilities whose name contains ``text``."""
     courts = facilities.where(F.col("name").contains(text)).select("facid", F.col("name").alias("facility"))
     who = members.select("memid", F.concat(F.col("firstname"), F.lit(" "), F.col("surname")).alias("member"))
-    pairs = bookings.select("facid", "memid").join(courts, "facid").join(who, "memid")
+    # Distinct (member, facility) ids first: the guest account's many bookings shrink to one row per court.
+    ids = bookings.select("facid", "memid").distinct()
+    pairs = ids.join(courts, "facid").join(who, "memid")
     return pairs.select("member", "facility").distinct()
 
 
