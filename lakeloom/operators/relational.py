@@ -252,3 +252,53 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
 def slice_rows(df: DataFrame, order: Sequence[Column], start: int, stop: int) -> DataFrame:
     """Rows at positions [start, stop) of a total order (0-based, end excluded)."""
     return df.orderBy(*order).offset(start).limit(stop - start)
+
+
+# ------------------------------------------------------- series and helpers
+
+
+def period_change(value: ColumnOrName, keys: Sequence[str], order: Sequence[ColumnOrName]) -> Column:
+    """Value over the previous row's value (in ``order`` within ``keys``), minus 1.
+
+    NULL on a series' first row and when the previous value is 0 or NULL;
+    calendar gaps are ignored (the previous row is the previous one present).
+    The window's partitions must be bounded (one ticker's days, the months).
+    """
+    w = (Window.partitionBy(*keys) if keys else Window).orderBy(*[_col(o) for o in order])
+    v = _col(value).cast("double")
+    prev = F.lag(v).over(w)
+    return F.try_divide(v, F.when(prev != 0, prev)) - F.lit(1.0)
+
+
+def rolling_stddev(value: ColumnOrName, keys: Sequence[str], order: Sequence[ColumnOrName], n: int = 20) -> Column:
+    """Sample standard deviation over this row and the n - 1 before it; a one-row frame gives NULL."""
+    w = Window.partitionBy(*keys).orderBy(*[_col(o) for o in order]).rowsBetween(1 - n, 0)
+    return F.stddev_samp(_col(value)).over(w)
+
+
+def attach_scalar(df: DataFrame, agg: Column, name: str, source: DataFrame | None = None) -> DataFrame:
+    """Repeat a table-wide aggregate on every row, as a scalar subquery evaluated once."""
+    return df.withColumn(name, (source or df).agg(agg).scalar())
+
+
+def merge_aggregates(a: DataFrame, b: DataFrame, key: str, suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
+    """Inner merge of two per-key tables; clashing column names get suffixes."""
+    clash = (set(a.columns) & set(b.columns)) - {key}
+    left = a.withColumnsRenamed({c: c + suffixes[0] for c in clash})
+    right = b.withColumnsRenamed({c: c + suffixes[1] for c in clash})
+    return left.join(right, key, "inner")
+
+
+def drop_missing(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
+    """Drop rows with a NULL (or NaN, for floating columns) in any listed column, or any column."""
+    return df.dropna(how="any", subset=list(subset) if subset else None)
+
+
+def from_rows(spark, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A small literal table (lookups, inserted rows)."""
+    return spark.createDataFrame(list(rows), schema)
+
+
+def top_rows(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
+    """The first k rows of a total order; planned as a per-partition top-k, not a full sort."""
+    return df.orderBy(*order).limit(k)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lakeloom.functions.dates import date_series, in_period
 from lakeloom.operators import tables as T
 from lakeloom.operators.ranking import number_rows
-from lakeloom.operators.relational import top_groups_with_ties
+from lakeloom.operators.relational import attach_scalar, top_groups_with_ties
 
 MEMBER_COLUMNS = ["memid", "surname", "firstname", "address", "zipcode", "telephone", "recommendedby", "joindate"]
 FACILITY_COLUMNS = ["facid", "name", "membercost", "guestcost", "initialoutlay", "monthlymaintenance"]
@@ -70,8 +70,8 @@ def first_booking_since(members: DataFrame, bookings: DataFrame, start: str) ->
 
 
 def members_with_total_count(members: DataFrame) -> DataFrame:
-    total = members.agg(F.count(F.lit(1))).scalar()
-    return members.select("memid", "firstname", "surname", total.cast("bigint").alias("member_count"))
+    out = attach_scalar(members.select("memid", "firstname", "surname"), F.count(F.lit(1)), "member_count", members)
+    return out.withColumn("member_count", F.col("member_count").cast("bigint"))
 
 
 def numbered_members(members: DataFrame) -> DataFrame:

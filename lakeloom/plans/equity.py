@@ -17,14 +17,14 @@ size is below the broadcast threshold and otherwise shuffles both sides.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.functions.dates import parse_date_strict
 from lakeloom.functions.numbers import nan_to_null, parse_grouped_number, parse_whole_number
 from lakeloom.functions.text import percent_decode, strip_space
 from lakeloom.operators import quality as Q
-from lakeloom.operators.relational import dedup_by_key, missing_keys, top_per_group
+from lakeloom.operators.relational import dedup_by_key, missing_keys, period_change, rolling_stddev, top_per_group
 
 PRICE_COLUMNS = ["ticker", "date", "open", "high", "low", "close", "adj_close", "volume"]
 COMPANY_COLUMNS = ["ticker", "company_name", "short_name", "sector", "industry", "exchange", "market_cap", "website"]
@@ -141,8 +141,7 @@ def enrich_prices(prices: DataFrame, companies: DataFrame) -> DataFrame:
     """Gold: prices with their company and the daily return against the previous surviving date."""
     comp = companies.where(F.col("sector").isNotNull())
     joined = prices.join(comp, "ticker", "inner")
-    w = Window.partitionBy("ticker").orderBy("date")
-    ret = F.try_divide(F.col("adj_close"), F.lag("adj_close").over(w)) - F.lit(1.0)
+    ret = period_change("adj_close", ["ticker"], ["date"])
     return joined.withColumn("daily_return", ret).select(*ENRICHED_COLUMNS)
 
 
@@ -158,8 +157,7 @@ def sector_daily_return(enriched: DataFrame) -> DataFrame:
 def industry_volatility(enriched: DataFrame, n: int = 20) -> DataFrame:
     """Mean over ticker-days of the n-row rolling sample deviation of daily returns, per industry."""
     rows = enriched.where(F.col("daily_return").isNotNull())
-    w = Window.partitionBy("ticker").orderBy("date").rowsBetween(1 - n, 0)
-    vol = rows.withColumn("volatility", F.stddev_samp("daily_return").over(w))
+    vol = rows.withColumn("volatility", rolling_stddev("daily_return", ["ticker"], ["date"], n))
     return vol.groupBy("industry").agg(F.avg("volatility").alias("avg_20d_volatility"))
 
 

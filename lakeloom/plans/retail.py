@@ -11,12 +11,12 @@ invoice) table that is already much smaller than the lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.functions.dates import elapsed_days, parse_timestamp_ntz, year_month
 from lakeloom.operators.ranking import exact_quantiles, quantile_bins, rank_bins, rank_first
-from lakeloom.operators.relational import label_when, top_groups
+from lakeloom.operators.relational import label_when, period_change, top_groups
 from lakeloom.session import materialize
 
 RAW_NAMES = {
@@ -141,9 +141,7 @@ def monthly_growth(sales: DataFrame) -> DataFrame:
     The window has no partition key, but it runs over the monthly totals:
     one row per month, bounded by the calendar, not by the data.
     """
-    w = Window.orderBy("year_month")
-    prev = F.lag(F.col("sales").cast("double")).over(w)
-    growth = (F.try_divide(F.col("sales").cast("double"), F.when(prev != 0, prev)) - 1) * 100
+    growth = period_change("sales", [], ["year_month"]) * 100
     return sales.select("year_month", "sales", growth.alias("growth_pct"))
 
 
