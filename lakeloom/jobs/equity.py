@@ -243,3 +243,41 @@ SELECT company, CAST(year(date) AS INTEGER) AS year, CAST(week(date) AS INTEGER)
        max(close) AS max_closing_price
 FROM ({FLATTEN_QUOTE_BODIES_SQL}) q GROUP BY ALL
 """
+
+BRONZE_GATE_SQL = """
+SELECT 'bronze_prices' AS dataset, 'prices_columns' AS rule, 0::BIGINT AS violations
+UNION ALL SELECT 'bronze_prices', 'prices_not_empty', CASE WHEN (SELECT count(*) FROM price_bars) = 0 THEN 1 ELSE 0 END
+UNION ALL SELECT 'bronze_companies', 'companies_columns', 0
+UNION ALL SELECT 'bronze_companies', 'companies_not_empty',
+          CASE WHEN (SELECT count(*) FROM company_profiles) = 0 THEN 1 ELSE 0 END
+"""
+
+SILVER_GATE_SQL = f"""
+WITH p AS ({CLEAN_PRICES_SQL}), c AS ({CLEAN_COMPANIES_SQL})
+SELECT 'silver_prices' AS dataset, rule, violations FROM (
+  SELECT 0::BIGINT AS columns,
+         count(*) FILTER (WHERE date IS NULL) AS date_null,
+         count(*) FILTER (WHERE ticker IS NULL) AS ticker_null,
+         count(*) FILTER (WHERE adj_close IS NULL OR isnan(adj_close)) AS adj_close_missing,
+         count(*) FILTER (WHERE volume IS NULL) AS volume_missing,
+         count(*) FILTER (WHERE open < 0 OR high < 0 OR low < 0 OR close < 0 OR adj_close < 0) AS negative_price,
+         count(*) FILTER (WHERE volume < 0) AS negative_volume,
+         count(*) FILTER (WHERE high < low) AS high_below_low,
+         count(*) - (SELECT count(*) FROM (SELECT DISTINCT ticker, date FROM p)) AS duplicate_key
+  FROM p) UNPIVOT (violations FOR rule IN (columns, date_null, ticker_null, adj_close_missing, volume_missing,
+                                          negative_price, negative_volume, high_below_low, duplicate_key))
+UNION ALL
+SELECT 'silver_companies', rule, violations FROM (
+  SELECT 0::BIGINT AS columns, count(*) FILTER (WHERE ticker IS NULL) AS ticker_null,
+         count(*) - (SELECT count(*) FROM (SELECT DISTINCT ticker FROM c)) AS duplicate_key
+  FROM c) UNPIVOT (violations FOR rule IN (columns, ticker_null, duplicate_key))
+"""
+
+ANALYTICS_GATE_SQL = f"""
+SELECT 'gold_sector_returns' AS dataset, 'columns' AS rule, 0::BIGINT AS violations
+UNION ALL SELECT 'gold_sector_returns', 'metric_missing',
+  (SELECT count(*) FROM ({SECTOR_DAILY_RETURN_SQL}) s WHERE avg_daily_return IS NULL OR isnan(avg_daily_return))
+UNION ALL SELECT 'gold_industry_volatility', 'columns', 0
+UNION ALL SELECT 'gold_industry_volatility', 'metric_missing',
+  (SELECT count(*) FROM ({INDUSTRY_VOLATILITY_SQL}) i WHERE avg_20d_volatility IS NULL OR isnan(avg_20d_volatility))
+"""

@@ -231,3 +231,18 @@ WITH f AS (SELECT regr_slope(grade, study_hours) AS slope, regr_intercept(grade,
 SELECT name, study_hours, least(100.0, greatest(0.0, intercept + slope * study_hours)) AS predicted_grade
 FROM study_grades, f WHERE study_hours IS NOT NULL
 """
+
+GRADE_SIGMA_BANDS_SQL = """
+WITH v AS (SELECT grade AS x FROM study_grades WHERE grade IS NOT NULL),
+s AS (SELECT count(*) AS n, avg(x) AS m, stddev_samp(x) AS sd, stddev_samp(x) * pow(count(*), -0.2) AS h FROM v),
+b AS (SELECT CAST(k AS INTEGER) AS k, s.m - k * s.sd AS lower, s.m + k * s.sd AS upper, s.n, s.sd, s.h
+      FROM range(1, 4) r(k), s)
+SELECT k, lower, upper,
+       CASE WHEN n >= 2 AND sd > 0 THEN
+         (SELECT sum(exp(-((b.lower - v.x) / b.h) * ((b.lower - v.x) / b.h) / 2)) FROM v) / (n * h * sqrt(2 * pi()))
+       END AS lower_density,
+       CASE WHEN n >= 2 AND sd > 0 THEN
+         (SELECT sum(exp(-((b.upper - v.x) / b.h) * ((b.upper - v.x) / b.h) / 2)) FROM v) / (n * h * sqrt(2 * pi()))
+       END AS upper_density
+FROM b
+"""
