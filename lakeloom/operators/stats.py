@@ -287,9 +287,9 @@ def linear_fit(df: DataFrame, x: str, y: str) -> DataFrame:
             p = 0.0
         else:
             p = t_two_sided_p(fit["slope"] / fit["std_err"], float(fit["n"] - 2))
-    values = [(fit["n"], fit["slope"], fit["intercept"], fit["r"], fit["std_err"], p)]
-    schema = "n bigint, slope double, intercept double, r double, std_err double, p_value double"
-    return df.sparkSession.createDataFrame(values, schema)
+    values = {"n": (fit["n"], "bigint"), "slope": (fit["slope"], "double"), "intercept": (fit["intercept"], "double"),
+              "r": (fit["r"], "double"), "std_err": (fit["std_err"], "double"), "p_value": (p, "double")}
+    return df.sparkSession.range(1).select(*[F.lit(v).cast(t).alias(k) for k, (v, t) in values.items()])
 
 
 def _betacf(a: float, b: float, x: float) -> float:
