@@ -42,13 +42,14 @@ def publish_snapshot(
 ) -> str:
     """Write ``df`` to a fresh snapshot directory and point catalog table ``name`` at it.
 
-    Partitioned tables are clustered by their partition columns first, so
-    each task writes few files per partition instead of one per key it saw.
-    Returns the snapshot path.
+    Partitioned tables are rebalanced by their partition columns first, so
+    each task writes few files per partition instead of one per key it saw;
+    adaptive execution splits a partition value holding a large share of the
+    rows over several tasks instead of one. Returns the snapshot path.
     """
     spark = df.sparkSession
     path = snapshot_path(spark, name, root, run_id)
-    writer_df = df.repartition(*partition_by) if partition_by else df
+    writer_df = df.hint("rebalance", *partition_by) if partition_by else df
     writer = writer_df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
