@@ -206,7 +206,7 @@ def club_load_tables(spark: SparkSession, d: str) -> DataFrame:
     return count_back(spark, [p[0] for p in pairs])
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------- the same results stated in DuckDB SQL
 
 FACILITY_SLOTS_SQL = "SELECT facid, sum(slots)::BIGINT AS total_slots FROM club_bookings GROUP BY facid"
 

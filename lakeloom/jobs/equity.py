@@ -126,7 +126,7 @@ def quote_weekly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.run_quote_job(load(spark, tables_dir, "quote_bodies"))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------- the same results stated in DuckDB SQL
 
 INGEST_PRICE_FILES_SQL = r"""
 SELECT upper(trim(url_decode(replace(regexp_replace(file_name, '\.csv$', ''), '+', '%2B')), ' \t\n\r')) AS ticker,

@@ -116,7 +116,7 @@ def predict_grades_clamped(spark: SparkSession, d: str) -> DataFrame:
     return rows.select("name", "study_hours", affine_clamp("study_hours", slope, intercept, 0.0, 100.0).alias("predicted_grade"))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------- the same results stated in DuckDB SQL
 
 _COMPLETE = "(SELECT * FROM study_grades WHERE study_hours IS NOT NULL AND grade IS NOT NULL) c"
 _TRAIN = "(SELECT * FROM study_grades WHERE study_hours IS NOT NULL AND grade IS NOT NULL AND study_hours > 1) t"

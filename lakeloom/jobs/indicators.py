@@ -34,7 +34,7 @@ def indicator_peak(spark: SparkSession, d: str) -> DataFrame:
     return I.indicator_peak(load(spark, d, "indicator_values"), GROWTH_CODE)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------- the same results stated in DuckDB SQL
 
 REGISTER_INDICATOR_PANEL_SQL = "SELECT count(*) AS row_count FROM indicator_values"
 

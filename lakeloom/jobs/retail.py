@@ -127,7 +127,7 @@ def customers_per_country(spark: SparkSession, d: str) -> DataFrame:
     return R.customers_per_country(_tx(spark, d))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------- the same results stated in DuckDB SQL
 
 PREPARE_TRANSACTIONS_SQL = """
 SELECT invoice_no, stock_code, description, quantity,

@@ -27,7 +27,7 @@ def audit_patterns(spark: SparkSession, d: str) -> DataFrame:
     return G.audit_patterns(_lines(spark, d))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------- the same results stated in DuckDB SQL
 
 _LINES = r"""
 (SELECT doc_id, unnest(parts) AS line, unnest(range(1, len(parts) + 1)) AS line_no

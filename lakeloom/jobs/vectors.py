@@ -15,7 +15,7 @@ def embedding_features(spark: SparkSession, d: str) -> DataFrame:
     return vecs.select("vec_id", *[feats[k].alias(k) for k in ["dims", "mean", "first", "scaled", "repeated"]])
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------- the same results stated in DuckDB SQL
 
 EMBEDDING_FEATURES_SQL = """
 SELECT vec_id, CAST(len(embedding) AS INTEGER) AS dims,
