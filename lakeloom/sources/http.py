@@ -33,8 +33,13 @@ def url_fetcher(url_template: str, timeout: float = 30.0) -> Callable[[str], str
 
 
 def fetch_daily_quotes(symbols: DataFrame, fetch: Callable[[str], str], parallel_per_task: int = 4,
-                       symbol_col: str = "symbol") -> DataFrame:
-    """One row per symbol with its raw response body; a failed request keeps its error text."""
+                       symbol_col: str = "symbol", tasks: int | None = None) -> DataFrame:
+    """One row per symbol with its raw response body; a failed request keeps its error text.
+
+    ``tasks`` spreads the symbols over that many tasks (a small symbol list
+    is often a single partition); each task runs ``parallel_per_task``
+    requests at a time, which bounds the load put on the service.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def one(sym):
@@ -49,4 +54,7 @@ def fetch_daily_quotes(symbols: DataFrame, fetch: Callable[[str], str], parallel
                 rows = list(pool.map(one, pdf[symbol_col].tolist()))
                 yield pd.DataFrame(rows, columns=["symbol", "fetched_at", "body", "error"])
 
-    return symbols.select(symbol_col).mapInPandas(run, FETCHED_SCHEMA)
+    todo = symbols.select(symbol_col)
+    if tasks:
+        todo = todo.repartition(tasks)
+    return todo.mapInPandas(run, FETCHED_SCHEMA)
