@@ -18,7 +18,8 @@ def _lines(spark, d):
 
 def grep_documents(spark: SparkSession, d: str) -> DataFrame:
     """Matching lines of the corpus; the matched lines are also published as a UTF-8 text table."""
-    matches = materialize(G.search_lines(_lines(spark, d), LICENSE_REGEX))
+    docs = load(spark, d, "documents").select("doc_id", "text")
+    matches = materialize(G.search_documents(docs, LICENSE_REGEX))
     write_lines(matches, "line", "search.grep_matches")
     return matches
 

@@ -31,6 +31,24 @@ def search_lines(lines: DataFrame, regex: str, col: str = "line") -> DataFrame:
     return lines.where(F.col(col).rlike(regex))
 
 
+# Pattern parts that can match on a line but not inside the whole text: start/end-of-input anchors,
+# lookaround (which sees past the line end inside a document) and flags switched off.
+_WHOLE_INPUT_TOKENS = ("\\A", "\\Z", "\\z", "\\G", "(?<", "(?=", "(?!", "(?-")
+
+
+def search_documents(docs: DataFrame, regex: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Lines of the documents in which ``regex`` matches anywhere, with document key and line number.
+
+    When the pattern means the same on a line as inside a multi-line text
+    (no start/end-of-input anchors or lookbehind), documents without any match
+    are dropped first with one multi-line search over the whole text, so only
+    documents that match are split into lines.
+    """
+    if not any(tok in regex for tok in _WHOLE_INPUT_TOKENS):
+        docs = docs.where(F.col(text).rlike("(?m)" + regex))
+    return search_lines(document_lines(docs, key, text), regex)
+
+
 def audit_patterns(lines: DataFrame, col: str = "line") -> DataFrame:
     """Counts of all lines and of lines that are wholly a JPEG name, an IPv4-like address or blank."""
     c = F.col(col)

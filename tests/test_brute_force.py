@@ -117,3 +117,25 @@ def _check_host_specs(spark, sf001):
     got = {r.hostname: (r.cpu_number, r.cpu_architecture, r.cpu_model, r.cpu_mhz, r.l2_cache, r.timestamp, r.total_mem) for r in got_rows}
     assert got == expected
     assert len({r.id for r in got_rows}) == len(got_rows)
+
+
+def test_document_prefilter_keeps_every_matching_line(spark, sf001):
+    from lakeloom.plans import text_search as G
+
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text")
+    for regex in ["[Ll]icen[cs]e", "^[0-9]", "[a-z]$", "@", r"\bthe\b"]:
+        fast = [tuple(r) for r in G.search_documents(docs, regex).collect()]
+        slow = [tuple(r) for r in G.search_lines(G.document_lines(docs), regex).collect()]
+        assert sorted(fast) == sorted(slow), regex
+
+
+def test_grep_matches_python_line_split(spark, sf001):
+    from lakeloom.jobs import text_search
+
+    expected = []
+    for r in _table(sf001, "documents"):
+        text = r["text"] or ""
+        lines = re.split(r"\r\n|\r|\n", re.sub(r"(\r\n|\r|\n)\Z", "", text)) if text else []
+        expected += [(r["doc_id"], i + 1, line) for i, line in enumerate(lines) if re.search("[Ll]icen[cs]e", line)]
+    got = [tuple(r) for r in text_search.grep_documents(spark, sf001).collect()]
+    assert sorted(got) == sorted(expected)
