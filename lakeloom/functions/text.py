@@ -61,15 +61,29 @@ def percent_decode(c: ColumnOrName) -> Column:
     return F.try_url_decode(F.replace(_col(c), F.lit("+"), F.lit("%2B")))
 
 
+def strip_final_line_break(c: ColumnOrName) -> Column:
+    """The text without one final CRLF, CR or LF (plain suffix tests, no regular expression)."""
+    text = _col(c)
+    n = F.length(text)
+    return (
+        F.when(text.endswith("\r\n"), text.substr(F.lit(1), n - 2))
+        .when(text.endswith("\n") | text.endswith("\r"), text.substr(F.lit(1), n - 1))
+        .otherwise(text)
+    )
+
+
 def split_lines(c: ColumnOrName) -> Column:
     """Array of the lines of a text, split at CRLF, CR or LF.
 
     A final terminator does not start an extra empty line, an empty text has
-    no lines and a NULL text gives NULL.
+    no lines and a NULL text gives NULL. Texts without a CR are split on LF
+    directly (a plain character split); others first have CRLF and CR turned
+    into LF.
     """
     text = _col(c)
-    body = F.regexp_replace(text, r"(?:\r\n|\r|\n)\z", "")
-    return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(body, LINE_BREAK, -1))
+    body = strip_final_line_break(text)
+    unified = F.when(F.instr(body, "\r") > 0, F.regexp_replace(body, "\r\n?", "\n")).otherwise(body)
+    return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(unified, "\n", -1))
 
 
 def last_line(c: ColumnOrName) -> Column:
