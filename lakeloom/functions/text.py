@@ -88,9 +88,9 @@ def split_lines(c: ColumnOrName) -> Column:
 
 def last_line(c: ColumnOrName) -> Column:
     """The last line of a text after removing one final line terminator."""
-    unified = F.regexp_replace(_col(c), r"\r\n?", "\n")
-    body = F.regexp_replace(unified, r"\n\z", "")
-    return F.substring_index(body, "\n", -1)
+    text = _col(c)
+    unified = F.when(F.instr(text, "\r") > 0, F.regexp_replace(text, "\r\n?", "\n")).otherwise(text)
+    return F.substring_index(strip_final_line_break(unified), "\n", -1)
 
 
 def strip_space(c: ColumnOrName) -> Column:
