@@ -123,6 +123,12 @@ def rfm_code_counts(spark: SparkSession, d: str) -> DataFrame:
     return R.rfm_code_counts(R.rfm_scores(R.rfm_all(_tx(spark, d))))
 
 
+def clean_segment_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Segment summary over the clean-line RFM measures (fixed as-of date) instead of all lines."""
+    scores = R.rfm_scores(R.rfm_clean(_tx(spark, d), "2012-01-01 00:00:00"))
+    return R.segment_summary(scores.withColumn("segment", R.segment_of(scores["r_score"], scores["f_score"])))
+
+
 def customers_per_country(spark: SparkSession, d: str) -> DataFrame:
     return R.customers_per_country(_tx(spark, d))
 
@@ -313,3 +319,11 @@ SELECT rfm_code, count(*) AS customers FROM ({RFM_SCORES_SQL}) s GROUP BY rfm_co
 CUSTOMERS_PER_COUNTRY_SQL = f"""
 SELECT country, count(DISTINCT customer_id) AS customers FROM {_TX} WHERE customer_id IS NOT NULL GROUP BY country
 """
+
+_CLEAN_SCORES_SQL = RFM_SCORES_SQL.replace(RFM_ALL_SQL, RFM_CLEAN_SQL)
+
+CLEAN_SEGMENT_SUMMARY_SQL = f"""
+SELECT {_SEGMENT_CASE} AS segment, count(*) AS customers, avg(recency) AS avg_recency,
+       avg(frequency) AS avg_frequency, avg(CAST(monetary AS DOUBLE)) AS avg_monetary
+FROM ({_CLEAN_SCORES_SQL}) s GROUP BY 1
+"""
