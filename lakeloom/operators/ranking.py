@@ -142,6 +142,31 @@ def rank_first(df: DataFrame, value: str, tiebreak: str, out: str = "rank") -> D
     return number_rows(df, [F.col(value).asc_nulls_last(), F.col(tiebreak).asc_nulls_last()], out=out)
 
 
+def quantile_edges(df: DataFrame, cols: Sequence[str], q: int = 5) -> dict[str, list]:
+    """Inner edges (the 1/q ... (q-1)/q interpolated quantiles) of several columns in one distributed pass.
+
+    The columns are stacked into (column, value) pairs so one exact-quantile
+    computation serves all of them; the result is one small row per column.
+    """
+    inner = [i / q for i in range(1, q)]
+    names = [f"e{i}" for i in range(1, q)]
+    pairs = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in cols)
+    stacked = df.selectExpr(f"stack({len(cols)}, {pairs}) as (_column, _value)")
+    rows = {r["_column"]: r for r in exact_quantiles(stacked, "_value", inner, by=["_column"], names=names).collect()}
+    return {c: [rows[c][n] if c in rows else None for n in names] for c in cols}
+
+
+def bins_from_edges(value: Column | str, edges: Sequence, reverse: bool = False) -> Column:
+    """1 + number of edges strictly below the value (``reverse``: len(edges) + 2 minus that); NULL stays NULL."""
+    v = (F.col(value) if isinstance(value, str) else value).cast("double")
+    b = F.lit(1)
+    for e in edges:
+        b = b + F.when(F.lit(e).cast("double") < v, 1).otherwise(0)
+    if reverse:
+        b = F.lit(len(edges) + 2) - b
+    return F.when(v.isNotNull(), b.cast("int"))
+
+
 def quantile_bins(
     df: DataFrame,
     value: str,
@@ -156,18 +181,8 @@ def quantile_bins(
     lowest bin. ``reverse`` gives q + 1 - bin. The edges are computed by one
     distributed job that returns a single row.
     """
-    inner = [i / q for i in range(1, q)]
-    names = [f"e{i}" for i in range(1, q)]
-    # The edges are one aggregate row (q - 1 numbers); they enter the plan as literals.
-    row = exact_quantiles(df, value, inner, names=names).first()
-    edges = [row[n] if row is not None else None for n in names]
-    v = F.col(value).cast("double")
-    b = F.lit(1)
-    for e in edges:
-        b = b + F.when(F.lit(e).cast("double") < v, 1).otherwise(0)
-    if reverse:
-        b = F.lit(q + 1) - b
-    return df.withColumn(out, F.when(F.col(value).isNotNull(), b.cast("int")))
+    edges = quantile_edges(df, [value], q)[value]
+    return df.withColumn(out, bins_from_edges(value, edges, reverse))
 
 
 def rank_bins(rank: Column | str, n: Column | str, q: int = 5) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.functions.dates import elapsed_days, parse_timestamp_ntz, year_month
-from lakeloom.operators.ranking import exact_quantiles, quantile_bins, rank_bins, rank_first
+from lakeloom.operators.ranking import bins_from_edges, exact_quantiles, quantile_edges, rank_bins, rank_first
 from lakeloom.operators.relational import label_when, period_change, top_groups
 from lakeloom.session import materialize
 
@@ -104,12 +104,39 @@ def central_summary(values: DataFrame, col: str) -> DataFrame:
 
 
 def invoice_distribution(amounts: DataFrame, q: float = 0.85) -> DataFrame:
-    """Central summary of invoice amounts, for all invoices and for those at or below the q quantile."""
+    """Central summary of invoice amounts, for all invoices and for those at or below the q quantile.
+
+    Three distributed passes over the (checkpointed) amounts: the median and
+    the cut in one exact-quantile computation, the median below the cut in a
+    second, and one aggregation of per-value counts that yields extremes,
+    means and modes of both populations.
+    """
     vals = materialize(amounts.select(F.col("invoice_amount").cast("double").alias("v")))
-    cut = exact_quantiles(vals, "v", [q], names=["cut"]).select("cut").scalar()
-    everyone = central_summary(vals, "v").select(F.lit("all").alias("population"), "*")
-    trimmed = central_summary(vals.where(F.col("v") <= cut), "v").select(F.lit("upto_p85").alias("population"), "*")
-    return everyone.unionByName(trimmed)
+    top = exact_quantiles(vals, "v", [0.5, q], names=["median", "cut"]).first()
+    cut = top["cut"] if top is not None else None
+    below = exact_quantiles(vals.where(F.col("v") <= F.lit(cut)), "v", [0.5], names=["median"]).first()
+    counts = vals.where(F.col("v").isNotNull()).groupBy("v").agg(F.count(F.lit(1)).alias("_n"))
+    inside = F.col("v") <= F.lit(cut)
+    # Per-value counts are one row per distinct amount; min over (-count, value) is the smallest most-frequent.
+    s = counts.agg(
+        F.min("v").alias("min_all"), F.max("v").alias("max_all"),
+        (F.sum(F.col("v") * F.col("_n")) / F.sum("_n")).alias("mean_all"),
+        F.min(F.struct((-F.col("_n")).alias("k"), F.col("v").alias("v"))).getField("v").alias("mode_all"),
+        F.min(F.when(inside, F.col("v"))).alias("min_in"), F.max(F.when(inside, F.col("v"))).alias("max_in"),
+        (F.sum(F.when(inside, F.col("v") * F.col("_n"))) / F.sum(F.when(inside, F.col("_n")))).alias("mean_in"),
+        F.min(F.when(inside, F.struct((-F.col("_n")).alias("k"), F.col("v").alias("v")))).getField("v").alias("mode_in"),
+    )
+    med_all = top["median"] if top is not None else None
+    med_in = below["median"] if below is not None else None
+    rows = F.array(
+        F.struct(F.lit("all").alias("population"), F.col("min_all").alias("min"), F.col("max_all").alias("max"),
+                 F.col("mean_all").alias("mean"), F.lit(med_all).cast("double").alias("median"),
+                 F.col("mode_all").alias("mode")),
+        F.struct(F.lit("upto_p85").alias("population"), F.col("min_in").alias("min"), F.col("max_in").alias("max"),
+                 F.col("mean_in").alias("mean"), F.lit(med_in).cast("double").alias("median"),
+                 F.col("mode_in").alias("mode")),
+    )
+    return s.select(F.inline(rows))
 
 
 def invoice_quantiles_approx(amounts: DataFrame, qs=(0.25, 0.5, 0.75, 0.85), accuracy: int = 10000) -> DataFrame:
@@ -202,11 +229,20 @@ def rfm_clean(tx: DataFrame, as_of: str = "2012-01-01 00:00:00") -> DataFrame:
 
 
 def rfm_scores(rfm: DataFrame) -> DataFrame:
-    """Quintile scores: recency reversed, frequency by unique rank, monetary direct, and their code."""
+    """Quintile scores: recency reversed, frequency by unique rank, monetary direct, and their code.
+
+    The recency and monetary edges come from one exact-quantile pass over both
+    columns; they enter the scoring as literals.
+    """
     rfm = materialize(rfm)
     n = F.lit(rfm.count())
-    scored = quantile_bins(rfm, "recency", 5, out="r_score", reverse=True)
-    scored = quantile_bins(scored, "monetary", 5, out="m_score")
+    edges = quantile_edges(rfm, ["recency", "monetary"], 5)
+    scored = rfm.withColumns(
+        {
+            "r_score": bins_from_edges("recency", edges["recency"], reverse=True),
+            "m_score": bins_from_edges("monetary", edges["monetary"]),
+        }
+    )
     scored = rank_first(scored, "frequency", "customer_id", out="_f_rank")
     scored = scored.withColumn("f_score", rank_bins("_f_rank", n, 5)).drop("_f_rank")
     code = F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"), F.col("m_score").cast("string"))
