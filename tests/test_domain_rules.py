@@ -155,6 +155,7 @@ def test_daily_calendar_includes_both_ends_and_empty_days(spark):
 
 
 def test_host_usage_parsing_and_rejects(spark):
+    # Made-up command output for the test, including a truncated line and an unknown host.
     vm = "procs ---\n r  b   swpd   free\n  1  0      0  25914    265   2214    0    0   665   362  694  976 27  4 74  4  0\n"
     disk = "disk- ---\nvda    41546   4178   208445   29568  98437   2626   605159   83851      4    951"
     df_out = "Filesystem 1M-blocks Used Available\n/dev/vda1 50000M 36694M 13306M 73% /\n"

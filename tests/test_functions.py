@@ -62,6 +62,7 @@ def test_last_line_and_fields(spark):
 
 
 def test_key_value_trims_and_ignores_similar_keys(spark):
+    # Made-up command output for the test.
     lscpu = "Architecture:   x86_64\nOn-line CPU(s) list: 0-1\n  CPU(s):    4  \nL2 cache: 512 KiB (2 instances)\n"
     df = spark.createDataFrame([(lscpu,)], "s string")
     row = df.select(
@@ -79,6 +80,7 @@ def test_cache_sizes_in_kib(spark):
 
 
 def test_cpu_mhz_and_total_memory(spark):
+    # Made-up command output for the test.
     cpuinfo = "processor\t: 0\ncpu MHz\t\t: 1998.740\ncpu MHz\t\t: 3000.0\n"
     free = "        total   used\nMem:   32547799   4384353\nSwap: 0 0\n"
     row = spark.createDataFrame([(cpuinfo, free)], "c string, f string").select(
@@ -98,6 +100,7 @@ def test_elapsed_days_counts_whole_24_hour_periods(spark):
 def test_quote_body_flattening(spark):
     from lakeloom.plans.equity import flatten_quote_bodies
 
+    # Made-up quote responses for the test, one of them not JSON at all.
     good = '{"Meta Data": {}, "Time Series (Daily)": {"2024-01-02": {"4. close": "10.5"}, "2024-12-30": {"4. close": ""}}}'
     rows = [("A", good), ("B", '{"Note": "limit reached"}'), ("C", "not json"), ("A", good)]
     out = flatten_quote_bodies(spark.createDataFrame(rows, "symbol string, body string")).collect()

@@ -58,6 +58,7 @@ def test_jdbc_round_trip_on_embedded_database(spark):
 
 
 def test_quote_client_runs_in_tasks_and_keeps_errors(spark):
+    # A made-up service for the test: one symbol fails, the others answer with an empty series.
     def fetch(symbol: str) -> str:
         if symbol == "BAD":
             raise ValueError("no such symbol")
