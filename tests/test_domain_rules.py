@@ -173,3 +173,20 @@ def test_host_usage_parsing_and_rejects(spark):
     accepted, rejected = H.resolve_host_ids(H.extract_host_usage(cap), hosts)
     assert accepted.count() == 1
     assert sorted(r.reason for r in rejected.collect()) == ["missing_metric", "missing_metric", "unknown_host"]
+
+
+def test_daily_job_publishes_every_layer_and_reruns_replace(spark, sf0001):
+    import os
+
+    raw_prices = spark.read.parquet(os.path.join(sf0001, "price_bars.parquet"))
+    raw_companies = spark.read.parquet(os.path.join(sf0001, "company_profiles.parquet"))
+    first = E.run_daily_job(raw_prices, raw_companies, database="job_check").count()
+    counts = {t: spark.table(f"job_check.{t}").count() for t in
+              ["bronze_prices", "bronze_companies", "silver_prices", "silver_companies", "gold_enriched",
+               "gold_sector_returns", "gold_industry_volatility"]}
+    second = E.run_daily_job(raw_prices, raw_companies, database="job_check").count()
+    again = {t: spark.table(f"job_check.{t}").count() for t in counts}
+    assert first == second == counts["gold_enriched"] and counts == again
+    assert counts["bronze_prices"] == raw_prices.count()
+    tickers = {r.ticker for r in spark.table("job_check.bronze_prices").select("ticker").distinct().collect()}
+    assert all(isinstance(t, str) for t in tickers)
