@@ -69,7 +69,9 @@ def hours_box_stats_by_pass(spark: SparkSession, d: str) -> DataFrame:
 
 
 def compare_by_pass(spark: SparkSession, d: str) -> DataFrame:
-    return S.compare_by_threshold(_complete(spark, d), "grade", PASS_MARK, ["study_hours", "grade"])
+    return S.compare_by_threshold(
+        _complete(spark, d), "grade", PASS_MARK, {"mean_hours": "study_hours", "mean_grade": "grade"}
+    )
 
 
 def grade_kernel_density(spark: SparkSession, d: str) -> DataFrame:

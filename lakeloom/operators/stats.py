@@ -3,8 +3,9 @@
 Everything is exact except ``approx_quantiles``. Table-wide values (means,
 extremes, fitted coefficients) come from one two-stage aggregation that
 returns a single row; they enter later plans as literals or as a scalar
-subquery, so no input row ever travels to the driver. Density estimates first reduce the data to (value, count)
-pairs, so their cost grows with the number of distinct values, not rows.
+subquery, so no input row ever travels to the driver. Density estimates
+first reduce the data to (value, count) pairs, so their cost grows with the
+number of distinct values, not rows.
 """
 
 from __future__ import annotations
@@ -152,10 +153,14 @@ def box_stats(df: DataFrame, col: str, by: Sequence[str]) -> DataFrame:
     )
 
 
-def compare_by_threshold(df: DataFrame, col: str, cut: float, measures: Sequence[str], flag: str = "passed") -> DataFrame:
+def compare_by_threshold(
+    df: DataFrame, col: str, cut: float, means: dict[str, str], flag: str = "passed", count: str = "students"
+) -> DataFrame:
+    """Rows on each side of a cut (``col >= cut``): their count and the mean of each column in ``means``
+    (output name -> column)."""
     return df.groupBy((F.col(col) >= cut).alias(flag)).agg(
-        F.count(F.lit(1)).cast("bigint").alias("students"),
-        *[F.avg(m).alias(f"mean_{m.split('_')[-1]}") for m in measures],
+        F.count(F.lit(1)).cast("bigint").alias(count),
+        *[F.avg(c).alias(name) for name, c in means.items()],
     )
 
 
