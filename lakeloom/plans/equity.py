@@ -207,10 +207,10 @@ def silver_gate(prices: DataFrame, companies: DataFrame) -> DataFrame:
     return Q.report(
         [
             Q.check_columns(prices, "silver_prices", PRICE_COLUMNS),
-            Q.check_rows(prices, "silver_prices", price_rules),
+            Q.check_rows(prices, "silver_prices", price_rules, PRICE_COLUMNS),
             Q.check_unique(prices, "silver_prices", ["ticker", "date"]),
             Q.check_columns(companies, "silver_companies", ["ticker", "sector", "industry"]),
-            Q.check_rows(companies, "silver_companies", company_rules),
+            Q.check_rows(companies, "silver_companies", company_rules, ["ticker"]),
             Q.check_unique(companies, "silver_companies", ["ticker"]),
         ]
     )
@@ -228,7 +228,7 @@ def gold_gate(enriched: DataFrame) -> DataFrame:
             Q.check_columns(
                 enriched, "gold_enriched", ["ticker", "date", "adj_close", "daily_return", "sector", "industry"]
             ),
-            Q.check_rows(enriched, "gold_enriched", rules),
+            Q.check_rows(enriched, "gold_enriched", rules, ["sector", "industry", "daily_return"]),
         ]
     )
 
@@ -242,12 +242,14 @@ def analytics_gate(sector: DataFrame, industry: DataFrame) -> DataFrame:
                 sector,
                 "gold_sector_returns",
                 {"metric_missing": c("avg_daily_return").isNull() | F.isnan("avg_daily_return")},
+                ["avg_daily_return"],
             ),
             Q.check_columns(industry, "gold_industry_volatility", ["industry", "avg_20d_volatility"]),
             Q.check_rows(
                 industry,
                 "gold_industry_volatility",
                 {"metric_missing": c("avg_20d_volatility").isNull() | F.isnan("avg_20d_volatility")},
+                ["avg_20d_volatility"],
             ),
         ]
     )

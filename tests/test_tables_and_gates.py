@@ -149,3 +149,13 @@ def test_gold_gate_bounds_are_inclusive(spark):
     )
     rep = {r.rule: r.violations for r in E.gold_gate(df).collect()}
     assert rep == {"columns": 0, "sector_null": 0, "industry_null": 1, "return_out_of_range": 1}
+
+
+def test_gate_on_a_table_missing_columns_fails_on_the_schema_rule(spark):
+    prices = spark.createDataFrame([("A", 1.0)], "ticker string, open double")
+    companies = spark.createDataFrame([("A", "s", "i")], "ticker string, sector string, industry string")
+    rep = {(r.dataset, r.rule): r.violations for r in E.silver_gate(prices, companies).collect()}
+    assert rep[("silver_prices", "columns")] == 6 and rep[("silver_prices", "date_null")] is None
+    with pytest.raises(Q.DataQualityError) as err:
+        Q.enforce(E.silver_gate(prices, companies))
+    assert err.value.rule == "columns"
