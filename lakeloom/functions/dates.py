@@ -16,13 +16,25 @@ def parse_date_strict(c: ColumnOrName, fmt: str = "yyyy-MM-dd") -> Column:
     """Text read strictly in one format; other shapes and impossible dates give NULL."""
     text = _col(c)
     shape = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$" if fmt == "yyyy-MM-dd" else None
-    parsed = F.try_to_date(text, fmt) if hasattr(F, "try_to_date") else F.to_date(text, fmt)
+    parsed = F.try_to_date(text, fmt)
     return F.when(text.rlike(shape), parsed) if shape else parsed
 
 
+_DATE_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+
+
 def parse_timestamp_ntz(c: ColumnOrName, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Text read as a timestamp without time zone; malformed text gives NULL."""
-    return F.try_to_timestamp(_col(c), F.lit(fmt)).cast("timestamp_ntz")
+    """Text read as a timestamp without time zone; malformed text and impossible times give NULL.
+
+    The default format is assembled from its parts, so the result does not
+    depend on the session time zone (a parse through a zoned timestamp would
+    move wall-clock times that fall into a daylight-saving gap).
+    """
+    text = _col(c)
+    if fmt == "yyyy-MM-dd HH:mm:ss":
+        parts = [F.regexp_extract(text, _DATE_TIME, i).try_cast("int") for i in range(1, 7)]
+        return F.when(text.rlike(_DATE_TIME), F.try_make_timestamp_ntz(*parts))
+    return F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
 
 
 def date_parts(c: ColumnOrName) -> dict[str, Column]:
@@ -42,9 +54,31 @@ def year_month(c: ColumnOrName) -> Column:
     return F.year(d) * 100 + F.month(d)
 
 
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def wall_clock_micros(c: ColumnOrName) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a timestamp without time zone, read as wall-clock time.
+
+    Built from the date and time fields, so it does not depend on the session
+    time zone (zone-aware arithmetic would shift times inside a
+    daylight-saving gap).
+    """
+    t = _col(c)
+    day = F.unix_date(t.cast("date")).cast("bigint")
+    seconds = F.date_part(F.lit("SECOND"), t)  # seconds with their fraction
+    return (
+        day * _MICROS_PER_DAY
+        + F.hour(t).cast("bigint") * 3_600_000_000
+        + F.minute(t).cast("bigint") * 60_000_000
+        + (seconds * 1_000_000).cast("bigint")
+    )
+
+
 def elapsed_days(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """Whole 24-hour periods from start to end (36 hours gives 1)."""
-    return F.timestamp_diff("DAY", _col(start), _col(end))
+    """Whole 24-hour periods from start to end (36 hours gives 1), on wall-clock time."""
+    diff = wall_clock_micros(end) - wall_clock_micros(start)
+    return F.floor(diff / F.lit(_MICROS_PER_DAY)).cast("bigint")
 
 
 def date_series(first: str, last: str) -> Column:

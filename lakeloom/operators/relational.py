@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lakeloom.functions.numbers import try_cast
 from pyspark.sql import types as T
 
-from lakeloom.functions.dates import in_period
+from lakeloom.functions.dates import in_period, wall_clock_micros
 
 ColumnOrName = Column | str
 
@@ -99,8 +99,10 @@ def _orderable(c: Column, dtype: T.DataType, descending: bool) -> Column:
     """Map a column to a value whose ascending order is the requested order."""
     if not descending:
         return c
-    if isinstance(dtype, T.TimestampNTZType | T.TimestampType):
-        return -F.unix_micros(c.cast("timestamp"))
+    if isinstance(dtype, T.TimestampNTZType):
+        return -wall_clock_micros(c)
+    if isinstance(dtype, T.TimestampType):
+        return -F.unix_micros(c)
     if isinstance(dtype, T.DateType):
         return -F.unix_date(c)
     if isinstance(dtype, T.NumericType):

@@ -131,3 +131,33 @@ def test_vector_features(spark):
     assert tuple(rows[1])[1:] == (0, None, None, [], [])
     assert tuple(rows[2])[1:] == (None, None, None, None, None)
     assert rows[3]["mean"] is None and rows[3]["dims"] == 2
+
+
+def test_parsing_and_ordering_do_not_depend_on_the_session_time_zone(spark):
+    from lakeloom.operators.relational import dedup_by_key
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on 2011-03-13 does not exist in New York (daylight-saving gap); as a wall-clock time it is kept.
+        out = _one(spark, ["2011-03-13 02:30:00", "2011-11-06 01:30:00"], "s string", dates.parse_timestamp_ntz)
+        assert out == [dt.datetime(2011, 3, 13, 2, 30), dt.datetime(2011, 11, 6, 1, 30)]
+        rows = [("h", "2011-03-13 02:30:00", "x"), ("h", "2011-03-13 03:30:00", "y")]
+        df = spark.createDataFrame(rows, "h string, t string, s string").withColumn("t", F.col("t").cast("timestamp_ntz"))
+        assert dedup_by_key(df, ["h"], [("t", "desc"), ("s", "asc")]).first().s == "y"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_elapsed_days_across_a_daylight_saving_gap(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = [("2011-03-12 02:45:00", "2011-03-13 02:30:00"), ("2011-03-12 02:30:00", "2011-03-13 02:30:00"),
+                ("2011-03-12 00:00:00", "2011-03-14 12:00:00.5")]
+        df = spark.createDataFrame(rows, "a string, b string").select(
+            F.col("a").cast("timestamp_ntz").alias("a"), F.col("b").cast("timestamp_ntz").alias("b")
+        )
+        assert [r[0] for r in df.select(dates.elapsed_days("a", "b")).collect()] == [0, 1, 2]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
