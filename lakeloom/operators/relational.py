@@ -304,3 +304,8 @@ def from_rows(spark, rows: Sequence[tuple], schema: str) -> DataFrame:
 def top_rows(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first k rows of a total order; planned as a per-partition top-k, not a full sort."""
     return df.orderBy(*order).limit(k)
+
+
+def head_rows(df: DataFrame, n: int) -> DataFrame:
+    """Any n rows, as a preview (no order is implied)."""
+    return df.limit(n)
