@@ -26,14 +26,14 @@ _DATE_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}
 def parse_timestamp_ntz(c: ColumnOrName, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Text read as a timestamp without time zone; malformed text and impossible times give NULL.
 
-    The default format is assembled from its parts, so the result does not
+    For the default format the text is checked against the exact shape and
+    then cast straight to a timestamp without zone, so the result does not
     depend on the session time zone (a parse through a zoned timestamp would
     move wall-clock times that fall into a daylight-saving gap).
     """
     text = _col(c)
     if fmt == "yyyy-MM-dd HH:mm:ss":
-        parts = [F.regexp_extract(text, _DATE_TIME, i).try_cast("int") for i in range(1, 7)]
-        return F.when(text.rlike(_DATE_TIME), F.try_make_timestamp_ntz(*parts))
+        return F.when(text.rlike(_DATE_TIME), text.try_cast("timestamp_ntz"))
     return F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
 
 
