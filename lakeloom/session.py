@@ -49,12 +49,20 @@ def local_session(
     return spark
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    opt = spark.sparkContext._jsc.sc().getCheckpointDir()
+    return opt.get() if opt.isDefined() else None
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
-    """Point the SparkContext at the cluster's shared checkpoint folder.
+    """Point the SparkContext at the cluster's shared checkpoint folder, once.
 
-    The folder is read from ``spark.checkpoint.dir``; nothing is invented
-    when the setting is absent.
+    A folder the context already uses is kept; otherwise it is read from
+    ``spark.checkpoint.dir``. Nothing is invented when neither is set.
     """
+    existing = _context_checkpoint_dir(spark)
+    if existing:
+        return existing
     path = spark.conf.get("spark.checkpoint.dir", None)
     if path is None:
         path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
@@ -64,12 +72,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder (``spark.checkpoint.dir``); streaming state is kept below it.
+    """The shared, stable checkpoint folder; streaming queries keep their progress below it.
 
-    Where a session has no such setting, a folder inside the session's
-    warehouse is used, which is shared storage wherever the warehouse is.
+    This is ``spark.checkpoint.dir`` as configured (not the per-context
+    subfolder Spark creates inside it), so a restarted stream finds its
+    checkpoint again. Where a session has no such setting, a folder inside the
+    session's warehouse is used, which is shared storage wherever the
+    warehouse is.
     """
-    path = ensure_checkpoint_dir(spark)
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    if path is None:
+        path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not path:
         path = table_root(spark).rstrip("/") + "/_checkpoints"
     return path
