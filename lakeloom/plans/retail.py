@@ -11,7 +11,7 @@ invoice) table that is already much smaller than the lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.functions.dates import elapsed_days, parse_timestamp_ntz, year_month
@@ -179,8 +179,9 @@ def monthly_active_customers(tx: DataFrame) -> DataFrame:
 def new_vs_existing(tx: DataFrame) -> DataFrame:
     """Distinct customers per month split by whether the month is their first; zero-filled."""
     active = tx.where(F.col("customer_id").isNotNull()).select("customer_id", "year_month").distinct()
-    first = active.groupBy("customer_id").agg(F.min("year_month").alias("first_month"))
-    tagged = active.join(first, "customer_id")
+    # After the distinct a customer has at most one row per month, so this window's partitions are bounded by
+    # the calendar; it replaces a second scan and a join back.
+    tagged = active.withColumn("first_month", F.min("year_month").over(Window.partitionBy("customer_id")))
     counts = tagged.groupBy("year_month").agg(
         F.count_if(F.col("year_month") == F.col("first_month")).alias("new_customers"),
         F.count_if(F.col("year_month") > F.col("first_month")).alias("existing_customers"),
