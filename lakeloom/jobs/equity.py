@@ -74,7 +74,8 @@ def industry_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ticker_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prices, companies = _silver(spark, tables_dir)
+    prices = E.validate_prices(_bronze(spark, tables_dir))
+    companies = E.normalize_companies(_raw_companies(spark, tables_dir))
     return E.ticker_coverage(prices, companies)
 
 

@@ -114,24 +114,28 @@ def clean_prices(bronze: DataFrame) -> DataFrame:
     return dedup_prices(validate_prices(bronze))
 
 
-def clean_companies(raw: DataFrame) -> DataFrame:
-    """Silver companies: trimmed, typed, one row per upper-cased ticker.
-
-    Rows without ticker, sector or industry are dropped. Among rows of one
-    ticker the smallest by the remaining columns (NULLs last) is kept.
-    """
+def normalize_companies(raw: DataFrame) -> DataFrame:
+    """Renamed, trimmed and typed company rows with ticker, sector and industry present (repeats kept)."""
     df = raw
     for r, ours in RAW_COMPANY_NAMES.items():
         if r in df.columns:
             df = df.withColumnRenamed(r, ours)
-    typed = df.select(
+    return df.select(
         F.upper(F.trim(F.col("ticker"))).alias("ticker"),
         *[F.trim(F.col(c)).alias(c) for c in ["company_name", "short_name", "sector", "industry", "exchange"]],
         parse_grouped_number("market_cap").alias("market_cap"),
         F.col("website").cast("string").alias("website"),
     ).where(F.col("ticker").isNotNull() & F.col("sector").isNotNull() & F.col("industry").isNotNull())
+
+
+def clean_companies(raw: DataFrame) -> DataFrame:
+    """Silver companies: trimmed, typed, one row per upper-cased ticker.
+
+    Rows without ticker, sector or industry are dropped. Among rows of one
+    ticker the smallest by the remaining columns (NULLs last) is kept.
+    """
     order = [(c, "asc") for c in COMPANY_COLUMNS[1:]]
-    return dedup_by_key(typed, ["ticker"], order)
+    return dedup_by_key(normalize_companies(raw), ["ticker"], order)
 
 
 # --------------------------------------------------------------------- gold
@@ -162,7 +166,12 @@ def industry_volatility(enriched: DataFrame, n: int = 20) -> DataFrame:
 
 
 def ticker_coverage(prices: DataFrame, companies: DataFrame) -> DataFrame:
-    """Distinct tickers on each side and the priced tickers without a company (one row)."""
+    """Distinct tickers on each side and the priced tickers without a company (one row).
+
+    Deduplication keeps every key, so the inputs may be the validated rows
+    before it (``validate_prices``, ``normalize_companies``), which spares
+    the deduplicating aggregations.
+    """
     p = prices.agg(F.count_distinct("ticker").alias("price_tickers"))
     c = companies.agg(F.count_distinct("ticker").alias("company_tickers"))
     u = missing_keys(prices, companies, "ticker").agg(F.count(F.lit(1)).alias("unmatched_price_tickers"))
