@@ -75,3 +75,18 @@ def test_write_parquet_never_overwrites(spark):
     files.write_parquet(spark.range(3), path)
     with pytest.raises(Exception):
         files.write_parquet(spark.range(3), path)
+
+
+def test_describe_catalog_lists_columns_of_published_tables(spark):
+    df = spark.createDataFrame([("A", 1)], "ticker string, v int")
+    catalog.save_table(df, "described.items")
+    rows = {(r.table_name, r.column_name, r.data_type) for r in catalog.describe_catalog(spark, "described").collect()}
+    assert rows == {("items", "ticker", "string"), ("items", "v", "int")}
+
+
+def test_cache_table_and_external_registration(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="ext-"), "data")
+    files.write_parquet(spark.range(5), path)
+    catalog.register_external_table(spark, "described.ext", path)
+    assert catalog.cache_table(spark, "described.ext").count() == 5
+    assert spark.catalog.isCached("described.ext")
