@@ -90,3 +90,14 @@ def test_cache_table_and_external_registration(spark):
     catalog.register_external_table(spark, "described.ext", path)
     assert catalog.cache_table(spark, "described.ext").count() == 5
     assert spark.catalog.isCached("described.ext")
+
+
+def test_csv_typed_and_inferred(spark):
+    root = tempfile.mkdtemp(prefix="csv2-")
+    with open(os.path.join(root, "members.csv"), "w") as fh:
+        fh.write("memid,surname,joindate\n0,GUEST,2012-07-01 00:00:00\n1,Smith,2012-07-02 12:02:05\n")
+    typed = files.read_csv_typed(spark, os.path.join(root, "members.csv"), "memid bigint, surname string, joindate timestamp_ntz")
+    assert typed.dtypes == [("memid", "bigint"), ("surname", "string"), ("joindate", "timestamp_ntz")]
+    assert typed.count() == 2
+    inferred = files.read_csv_inferred(spark, os.path.join(root, "members.csv"))
+    assert dict(inferred.dtypes)["memid"] == "int"
