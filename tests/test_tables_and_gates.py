@@ -159,3 +159,20 @@ def test_gate_on_a_table_missing_columns_fails_on_the_schema_rule(spark):
     with pytest.raises(Q.DataQualityError) as err:
         Q.enforce(E.silver_gate(prices, companies))
     assert err.value.rule == "columns"
+
+
+def test_insert_facility_refuses_an_existing_key(spark):
+    import os
+    import tempfile
+
+    from lakeloom.jobs import club
+
+    folder = tempfile.mkdtemp(prefix="fac-")
+    # A made-up facilities table that already holds id 9.
+    _fac(spark, [(8, "Pool", 0, 5, 1, 1), (9, "Old Spa", 1, 1, 1, 1)]).write.parquet(os.path.join(folder, "club_facilities.parquet"))
+    with pytest.raises(T.ConstraintViolation):
+        club.insert_facility(spark, folder)
+    ok_folder = tempfile.mkdtemp(prefix="fac-")
+    _fac(spark, [(8, "Pool", 0, 5, 1, 1)]).write.parquet(os.path.join(ok_folder, "club_facilities.parquet"))
+    out = club.insert_facility(spark, ok_folder).orderBy("facid").collect()
+    assert [(r.facid, r.name) for r in out] == [(8, "Pool"), (9, "Spa Suite")]
