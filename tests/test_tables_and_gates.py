@@ -176,3 +176,13 @@ def test_insert_facility_refuses_an_existing_key(spark):
     _fac(spark, [(8, "Pool", 0, 5, 1, 1)]).write.parquet(os.path.join(ok_folder, "club_facilities.parquet"))
     out = club.insert_facility(spark, ok_folder).orderBy("facid").collect()
     assert [(r.facid, r.name) for r in out] == [(8, "Pool"), (9, "Spa Suite")]
+
+
+def test_emptied_bookings_table_keeps_its_schema(spark, sf0001):
+    from lakeloom.jobs import club
+
+    assert club.delete_all_bookings(spark, sf0001).count() == 0
+    table = spark.table("club.bookings")
+    assert table.count() == 0
+    assert table.dtypes == [("bookid", "bigint"), ("facid", "bigint"), ("memid", "bigint"),
+                            ("starttime", "timestamp_ntz"), ("slots", "int")]
