@@ -139,3 +139,11 @@ def test_grep_matches_python_line_split(spark, sf001):
         expected += [(r["doc_id"], i + 1, line) for i, line in enumerate(lines) if re.search("[Ll]icen[cs]e", line)]
     got = [tuple(r) for r in text_search.grep_documents(spark, sf001).collect()]
     assert sorted(got) == sorted(expected)
+
+
+def test_grep_publishes_the_matched_lines_as_text(spark, sf001):
+    from lakeloom.jobs import text_search
+
+    matches = sorted(r.line for r in text_search.grep_documents(spark, sf001).collect())
+    published = sorted(r.value for r in spark.table("search.grep_matches").collect())
+    assert published == matches
