@@ -171,3 +171,15 @@ def test_minmax_scale_constant_column_gives_zero(spark):
 def test_correlation_of_constant_is_null(spark):
     df = spark.createDataFrame([(1.0, 5.0), (2.0, 5.0), (3.0, 5.0)], "x double, y double")
     assert stats.correlation(df, "x", "y").first().r is None
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from("abc"), st.integers(min_value=0, max_value=9)), min_size=1, max_size=50),
+       st.integers(min_value=1, max_value=6))
+def test_grouped_numbering_matches_python(spark, rows, parts):
+    data = [(g, v, i) for i, (g, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "g string, v int, i int")
+    got = {r.i: r.row_number for r in ranking.number_rows(df, [F.col("v"), F.col("i")], by=["g"], num_partitions=parts).collect()}
+    for g in {d[0] for d in data}:
+        ordered = sorted((d for d in data if d[0] == g), key=lambda d: (d[1], d[2]))
+        assert [got[d[2]] for d in ordered] == list(range(1, len(ordered) + 1))
