@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import pytest
 from conftest import assert_same_rows, duck
 from pyspark.sql import functions as F
 
 from lakeloom.llm.line_dedup import COMMON_LINES_REMOVED_SQL, common_lines_removed, drop_common_lines
 
 
-def test_shared_lines_go_and_the_rest_keeps_its_order(spark):
+@pytest.mark.parametrize("lookup_limit", [0, 1000])
+def test_shared_lines_go_and_the_rest_keeps_its_order(spark, lookup_limit):
     rows = [(i, f"first {i}\n  Shared LINE\t\nlast\n", "x") for i in range(3)]
     rows += [(3, "shared line\nshared line", None), (4, None, "y"), (5, "", "y"), (None, "only\n\n", "z"), (0, "first 0", "again")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, at string")
-    out = drop_common_lines(docs, min_docs=4)
+    out = drop_common_lines(docs, min_docs=4, lookup_limit=lookup_limit)
     assert out.columns == ["doc_id", "text", "at", "line_dedup"]
     got = {(r.doc_id, r.at): tuple(r.line_dedup) for r in out.collect()}
     assert got == {
