@@ -33,6 +33,8 @@ from lakeloom.tables import load
 REVISIT_BYTES = 100
 # Captures in one compressed block of the index.
 BLOCK_CAPTURES = 3000
+# Compressed archive bytes that one task reads, roughly.
+TASK_BYTES = 4_000_000
 # Payload bytes that a reading task hands on at a time.
 READ_BYTES = 4_000_000
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -227,7 +229,9 @@ def read_records(captures: DataFrame) -> DataFrame:
         if held:
             yield as_batch(held)
 
-    order = captures.repartition("file").sortWithinPartitions("file", "offset")
+    # Small archives are much work for few bytes, so the number of tasks follows the archives, not the captures.
+    tasks = 1 + (captures.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
+    order = captures.repartition(tasks, "file").sortWithinPartitions("file", "offset")
     columns = "page_id long, url string, record_type string, payload_bytes long, payload_digest string, refers_to long, html string"
     return order.mapInArrow(run, columns)
 
