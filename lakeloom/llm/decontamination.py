@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeloom.llm.filters import bitmap, marked
 from lakeloom.llm.staging import staged
 from lakeloom.tables import load
 
@@ -24,8 +25,6 @@ MASKS = ((0, 1, 2, 3, 6, 8), (0, 1, 2, 3, 4, 5), (0, 3, 4, 5, 9, 10))
 # Shortest reported overlap, in words, and the share of its words that must be equal.
 MIN_WORDS = 13
 MIN_EQUAL = 0.8
-# Bits of the filter that lets only likely seeds leave the document scan. Its size never changes.
-FILTER_BITS = 24
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 WORD = re.compile(r"[^\W_]+")
 
@@ -49,11 +48,6 @@ def seeds(words: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.
         yield inside, value[inside]
 
 
-def _bits(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    low = np.uint64((1 << FILTER_BITS) - 1)
-    return (values & low).astype(np.int64), (values >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-
-
 def _items(benchmark: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(item, item_id, words, seeds): each benchmark row with its hashed words and their seeds."""
 
@@ -71,22 +65,17 @@ def _items(benchmark: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return staged(rows.withColumn("item", F.monotonically_increasing_id()), "benchmark-items")
 
 
-def _filter(items: DataFrame) -> bytes:
-    """A bitmap of all seeds of the benchmark: ``FILTER_BITS`` fix its size, whatever the benchmark's."""
-    seed = F.explode("seeds.seed").alias("seed")
-    low = F.col("seed").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    high = F.shiftrightunsigned("seed", 64 - FILTER_BITS)
-    bits = np.zeros(1 << FILTER_BITS, bool)
-    for (bit,) in items.select(seed).select(F.explode(F.array(low, high)).alias("bit")).distinct().toLocalIterator():
-        bits[bit] = True
-    return np.packbits(bits).tobytes()
+def _filter(items: DataFrame) -> tuple[bytes, bytes]:
+    """Two bitmaps of all seeds of the benchmark; a seed has to be in both."""
+    seed = items.select(F.explode("seeds.seed").alias("seed"))
+    return bitmap(seed), bitmap(seed.select("seed", F.lit(1).cast("long")))
 
 
-def _suspects(docs: DataFrame, id_col: str, text_col: str, packed: bytes) -> DataFrame:
+def _suspects(docs: DataFrame, id_col: str, text_col: str, known: tuple[bytes, bytes]) -> DataFrame:
     """(id, print, words, hits): documents with a seed that passes the filter, with all their words and such seeds."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.unpackbits(np.frombuffer(packed, np.uint8)).view(bool)
+        one, two = (np.frombuffer(k, np.uint8) for k in known)
         kind = pa.list_(pa.struct([("at", pa.int32()), ("seed", pa.int64())]))
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
@@ -95,8 +84,8 @@ def _suspects(docs: DataFrame, id_col: str, text_col: str, packed: bytes) -> Dat
                 words, ends = np.concatenate(texts), np.cumsum([len(t) for t in texts])
                 hits: dict[int, list] = {}
                 for at, value in seeds(words, np.repeat(ends, [len(t) for t in texts])):
-                    one, two = _bits(value)
-                    near = np.flatnonzero(known[one] & known[two])
+                    near = np.flatnonzero(marked(one, value))
+                    near = near[marked(two, value[near], np.ones(len(near)))]
                     for place, seed in zip(at[near].tolist(), value[near].view(np.int64).tolist(), strict=True):
                         doc = int(np.searchsorted(ends, place, "right"))
                         hits.setdefault(doc, []).append({"at": place - int(ends[doc]) + len(texts[doc]), "seed": seed})

@@ -22,23 +22,20 @@ def key_hash(*keys: np.ndarray) -> np.ndarray:
 
 
 def bitmap(keys: DataFrame) -> bytes:
-    """The bits of all rows of ``keys`` (integer columns), united over the tasks: 4 MB whatever the number of rows."""
+    """The bits of all rows of ``keys`` (integer columns): 4 MB, whatever the number of rows and tasks."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.zeros(1 << BITS, bool)
         for batch in batches:
             bits[key_hash(*(c.to_numpy(zero_copy_only=False) for c in batch.columns)).astype(np.int64)] = True
-        packed = np.packbits(bits).reshape(-1, 1 << 12)
-        used = np.flatnonzero(packed.any(axis=1))
-        yield pa.record_batch([pa.array(used), pa.array([packed[u].tobytes() for u in used], pa.binary())], names=["part", "bits"])
-
-    whole = np.zeros((1 << BITS - 15, 1 << 12), np.uint8)
-    parts = keys.mapInArrow(mark, "part long, bits binary")
-    # Each part is one of at most 1024 slices; equal slices of different tasks are sent once.
-    for part, bits in parts.groupBy("part").agg(F.collect_set("bits").alias("bits")).toLocalIterator():
-        for piece in bits:
-            whole[part] |= np.frombuffer(piece, np.uint8)
-    return whole.tobytes()
+        words = np.packbits(bits).view(np.int64)
+        used = np.flatnonzero(words)
+        yield pa.record_batch([pa.array(used), pa.array(words[used])], names=["word", "bits"])
+
+    united = keys.mapInArrow(mark, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    words = np.zeros(1 << BITS - 6, np.int64)
+    words[united["word"].to_numpy()] = united["bits"].to_numpy()
+    return words.tobytes()
 
 
 def marked(packed: np.ndarray, *keys: np.ndarray) -> np.ndarray:
