@@ -59,6 +59,27 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
 
 
+def _unit_vectors(rows: DataFrame) -> DataFrame:
+    """Vectors scaled to length one, without those that have no direction."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = np.array([len(v) for v in batch.column(2)])
+            for size in np.unique(sizes):
+                part = batch.filter(pa.array(sizes == size))
+                # Null components arrive as NaN.
+                values = part.column(2).flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
+                largest = np.abs(values).max(axis=1)
+                good = np.isfinite(largest) & (largest > 0)
+                # Scaling by the largest component first keeps very large and very small vectors exact.
+                values = values[good] / largest[good, None]
+                values /= np.linalg.norm(values, axis=1, keepdims=True)
+                part = part.filter(pa.array(good))
+                yield pa.record_batch([part.column(0), part.column(1), pa.array(list(values), pa.list_(pa.float64()))], names=["row", "label", "vector"])
+
+    return rows.select("row", "label", "vector").mapInArrow(run, VECTOR)
+
+
 def _deal(vectors: DataFrame, bits: int, tables: int) -> DataFrame:
     """Each unit vector once per table, with the hash of its group."""
 
@@ -153,14 +174,7 @@ def near_duplicate_vectors(
     values = F.col(vector_col).cast("array<double>")
     rows = vectors.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("vec_id"), F.col(label_col).cast("string").alias("label"), values.alias("vector"))
     rows = staged(rows, "vectors")
-    # Scaling by the largest component first keeps very large and very small vectors exact.
-    finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    largest = F.array_max(F.transform("vector", F.abs))
-    usable = rows.where("label IS NOT NULL").where(finite).withColumn("largest", largest).where("largest > 0")
-    scaled = usable.withColumn("vector", F.transform("vector", lambda x: x / F.col("largest")))
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    units = scaled.withColumn("norm", norm).select("row", "label", F.transform("vector", lambda x: x / F.col("norm")).alias("vector"))
-    units = staged(units, "unit-vectors")
+    units = staged(_unit_vectors(rows.where("label IS NOT NULL AND size(vector) > 0")), "unit-vectors")
     most = units.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     bits, tables = bucket_shape(most, threshold)
     found = staged(_links(_deal(units, bits, tables), bits, tables, threshold), "vector-links")
