@@ -13,6 +13,7 @@ ColumnOrName = Column | str
 QUOTE_BODY_SCHEMA = "struct<`Time Series (Daily)`: map<string, map<string, string>>>"
 QUOTE_SERIES_KEY = "Time Series (Daily)"
 QUOTE_CLOSE_FIELD = "4. close"
+NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -20,14 +21,20 @@ def _col(c: ColumnOrName) -> Column:
 
 
 def quote_series(body: ColumnOrName) -> Column:
-    """The daily series of a quote body as a map; NULL for invalid JSON or a body without it."""
-    parsed = F.from_json(_col(body), QUOTE_BODY_SCHEMA, {"mode": "PERMISSIVE"})
-    return parsed.getField(QUOTE_SERIES_KEY)
+    """The daily series of a quote body as a map; NULL for invalid JSON or a body without it.
+
+    The JSON parser stops at the last brace; as the only element of an array,
+    a body with text after it is invalid too.
+    """
+    text = _col(body)
+    parsed = F.from_json(text, QUOTE_BODY_SCHEMA, {"mode": "PERMISSIVE"}).getField(QUOTE_SERIES_KEY)
+    return F.when(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, parsed)
 
 
 def quote_close(fields: ColumnOrName) -> Column:
-    """The '4. close' text of one day's fields read as a double; empty or bad text gives NULL."""
-    return try_cast(F.element_at(_col(fields), F.lit(QUOTE_CLOSE_FIELD)), "double")
+    """The '4. close' text of one day's fields read as a double; text that is not a plain number gives NULL."""
+    text = F.trim(F.element_at(_col(fields), F.lit(QUOTE_CLOSE_FIELD)))
+    return F.when(text.rlike(NUMBER), try_cast(text, "double"))
 
 
 def vector_features(vec: ColumnOrName, factor: float = 2.0) -> dict[str, Column]:

@@ -66,11 +66,17 @@ def enrich_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sector_daily_return(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return E.sector_daily_return(_gold(spark, tables_dir))
+    """Average daily return per sector and date, published as a gold table."""
+    from lakeloom.sources.catalog import save_table
+
+    return save_table(E.sector_daily_return(_gold(spark, tables_dir)), "equity.gold_sector_returns")
 
 
 def industry_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return E.industry_volatility(_gold(spark, tables_dir))
+    """Average 20-day volatility per industry, published as a gold table."""
+    from lakeloom.sources.catalog import save_table
+
+    return save_table(E.industry_volatility(_gold(spark, tables_dir)), "equity.gold_industry_volatility")
 
 
 def ticker_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ and then locate the two ranks around each quantile position.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -76,7 +78,10 @@ def running_count(
     )
     local = parted.withColumn("_local", F.coalesce(F.sum("_w").over(inside), F.lit(0)))
     # The offsets table has at most (partitions x groups straddling a boundary) + groups rows.
-    joined = local.join(offsets, [_PART, *by], "inner")
+    # Groups may be NULL, so their keys are compared null-safely.
+    offsets = offsets.withColumnsRenamed({c: f"_of_{c}" for c in [_PART, *by]})
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in [_PART, *by]])
+    joined = local.join(offsets, same, "inner").drop(*[f"_of_{c}" for c in [_PART, *by]])
     return joined.withColumn(before, (F.col("_offset") + F.col("_local")).cast("bigint")).drop(
         _PART, "_w", "_local", "_offset"
     )

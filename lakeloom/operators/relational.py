@@ -125,26 +125,27 @@ def dedup_by_key(
     task. Remaining ties are broken by the other columns, so the result is
     deterministic. NULL sort values go last unless ``nulls_last`` is off.
     """
-    types = dict((f.name, f.dataType) for f in df.schema.fields)
-    directions = {d for _, d in order}
-    all_desc = directions == {"desc"}
-    use_max = all_desc
-    parts: list[Column] = []
+    types = {f.name: f.dataType for f in df.schema.fields}
+    use_max = all(direction == "desc" for _, direction in order)
+    fields: list[Column] = []
+    place: dict[str, str] = {}
     for i, (name, direction) in enumerate(order):
-        c = F.col(name)
-        if use_max:
-            # Under max, a NULL flag of 0 beats 1, so NULLs come last.
-            flag = F.when(c.isNull(), 0).otherwise(1) if nulls_last else F.when(c.isNull(), 1).otherwise(0)
-            parts += [flag.alias(f"_f{i}"), c.alias(f"_k{i}")]
-        else:
-            flag = F.when(c.isNull(), 1).otherwise(0) if nulls_last else F.when(c.isNull(), 0).otherwise(1)
-            parts += [flag.alias(f"_f{i}"), _orderable(c, types[name], direction == "desc").alias(f"_k{i}")]
-    rest = [c for c in df.columns if c not in keys]
-    payload = [F.col(c).alias(f"_v_{c}") for c in rest]
-    best = F.struct(*parts, *payload)
-    pick = F.max(best) if use_max else F.min(best)
-    out = df.groupBy(*keys).agg(pick.alias("_best"))
-    return out.select(*keys, *[F.col("_best").getField(f"_v_{c}").alias(c) for c in rest]).select(*df.columns)
+        # NULL is the smallest value inside a struct: last under max, first under min. A flag turns that round.
+        if nulls_last != use_max:
+            missing = F.col(name).isNull()
+            fields.append(F.when(missing, int(nulls_last)).otherwise(int(not nulls_last)).alias(f"_f{i}"))
+        as_is = use_max or direction == "asc"
+        value = F.col(name) if as_is else _orderable(F.col(name), types[name], descending=True)
+        fields.append(value.alias(f"_k{i}"))
+        if as_is:
+            place.setdefault(name, f"_k{i}")
+    # Ordering columns are read back from the sort key, so no column travels twice.
+    rest = [c for c in df.columns if c not in keys and c not in place]
+    fields += [F.col(c).alias(f"_v_{c}") for c in rest]
+    place |= {c: f"_v_{c}" for c in rest}
+    best = F.struct(*fields)
+    out = df.groupBy(*keys).agg((F.max(best) if use_max else F.min(best)).alias("_best"))
+    return out.select(*[F.col(c) if c in keys else F.col("_best").getField(place[c]).alias(c) for c in df.columns])
 
 
 def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:

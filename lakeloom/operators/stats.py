@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,17 +28,23 @@ def long_format(df: DataFrame, cols: Sequence[str], name: str = "column_name", v
     return df.selectExpr(f"stack({len(cols)}, {pairs}) as ({name}, {value})")
 
 
+def _column_names(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One row per column, so that columns of an empty table are reported too."""
+    return df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in cols])).alias("column_name"))
+
+
 def describe_numeric(df: DataFrame, cols: Sequence[str], percentiles=(0.25, 0.5, 0.75)) -> DataFrame:
     """count, mean, sample deviation, min, chosen exact percentiles and max; one row per column."""
     names = [f"p{int(round(p * 100))}" for p in percentiles]
     longf = long_format(df, cols)
-    base = longf.groupBy("column_name").agg(
+    found = longf.groupBy("column_name").agg(
         F.count("value").cast("bigint").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
+    base = _column_names(df, cols).join(found, "column_name", "left").fillna(0, subset=["count"])
     qs = exact_quantiles(longf, "value", list(percentiles), by=["column_name"], names=names).drop("n")
     out = base.join(qs, "column_name", "left")
     return out.select("column_name", "count", "mean", "std", "min", *names, "max")
@@ -84,11 +91,12 @@ def central_summary(df: DataFrame, col: str) -> DataFrame:
 
 def dispersion(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Range, sample variance and sample deviation per column."""
-    return long_format(df, cols).groupBy("column_name").agg(
+    found = long_format(df, cols).groupBy("column_name").agg(
         (F.max("value") - F.min("value")).alias("value_range"),
         F.var_samp("value").alias("variance"),
         F.stddev_samp("value").alias("std"),
     )
+    return _column_names(df, cols).join(found, "column_name", "left")
 
 
 def trim_by_quantile(df: DataFrame, col: str, lower: float) -> DataFrame:
@@ -134,17 +142,18 @@ def box_stats(df: DataFrame, col: str, by: Sequence[str]) -> DataFrame:
     """Quartiles, IQR, whiskers at the furthest values within 1.5 IQR of the box, and outlier counts."""
     qs = exact_quantiles(df, col, [0.25, 0.5, 0.75], by=by, names=["q1", "median", "q3"]).drop("n")
     qs = qs.withColumn("iqr", F.col("q3") - F.col("q1"))
-    # One row per group: joining it back is a small-side join, and the aggregation below is partial.
+    # Rows are reduced to one per group and distinct value before they meet the fences of their group.
+    counted = df.groupBy(*by, col).agg(F.count(F.lit(1)).alias("_n"))
     x = F.col(col)
     low_fence = F.col("q1") - 1.5 * F.col("iqr")
     high_fence = F.col("q3") + 1.5 * F.col("iqr")
     whiskers = (
-        df.join(qs, list(by))
+        counted.join(qs, list(by))
         .groupBy(*by)
         .agg(
             F.min(F.when(x >= low_fence, x)).alias("lower_whisker"),
             F.max(F.when(x <= high_fence, x)).alias("upper_whisker"),
-            F.count_if((x < low_fence) | (x > high_fence)).alias("_outside"),
+            F.sum(F.when((x < low_fence) | (x > high_fence), F.col("_n")).otherwise(0)).alias("_outside"),
         )
     )
     out = qs.join(whiskers, list(by))
@@ -297,50 +306,30 @@ def linear_fit(df: DataFrame, x: str, y: str) -> DataFrame:
     return df.sparkSession.range(1).select(*[F.lit(v).cast(t).alias(k) for k, (v, t) in values.items()])
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the regularized incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 500):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
-
-
-def regularized_beta(a: float, b: float, x: float) -> float:
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    ln_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    front = math.exp(ln_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
-
-
 def t_two_sided_p(t: float, dof: float) -> float:
-    """P(|T| >= |t|) for Student's t with ``dof`` degrees of freedom."""
+    """P(|T| >= |t|) for Student's t with ``dof`` degrees of freedom.
+
+    With t = sqrt(dof) * tan(angle) the density becomes a power of the cosine,
+    which is integrated from the angle of ``t`` up to where nothing is left of it.
+    """
     if t is None or dof is None or math.isnan(t) or dof <= 0:
         return float("nan")
-    return regularized_beta(dof / 2.0, 0.5, dof / (dof + t * t))
+    start = math.atan(abs(t) / math.sqrt(dof))
+    power = dof - 1
+    if dof > 1e5:
+        # Expansion of the quotient of gamma functions, whose logarithms are too large to subtract.
+        log_scale = 0.5 * math.log(dof / 2) - 1 / (4 * dof)
+    else:
+        log_scale = math.lgamma((dof + 1) / 2) - math.lgamma(dof / 2)
+    at_start = math.log(max(math.cos(start), 1e-300))
+    # Beyond this angle the integrand is below exp(-45) of its first value.
+    end = math.acos(math.exp(at_start - 45 / power)) if power > 0 else math.pi / 2
+    nodes, weights = np.polynomial.legendre.leggauss(40)
+    edges = np.linspace(start, end, 33)
+    half = np.diff(edges)[:, None] / 2
+    angles = edges[:-1, None] + half * (1 + nodes)
+    area = (half * weights * np.exp(power * (np.log(np.cos(angles)) - at_start))).sum()
+    return min(1.0, 2 / math.sqrt(math.pi) * math.exp(log_scale + power * at_start) * float(area))
 
 
 def approx_quantiles(df: DataFrame, col: str, qs: Sequence[float], accuracy: int = 10000) -> DataFrame:

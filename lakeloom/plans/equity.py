@@ -55,7 +55,8 @@ def ingest_price_files(bars: DataFrame) -> DataFrame:
 
     The ticker is the file stem before '.csv', percent-decoded (a literal '+'
     stays), trimmed and upper-cased. All-digit stems stay text. Nothing is
-    dropped or altered.
+    dropped or altered. A column that the files lack is missing here too, for
+    the bronze gate to report.
     """
     stem = F.regexp_replace(F.col("file_name"), r"\.csv$", "")
     ticker = F.upper(strip_space(percent_decode(stem)))
@@ -63,12 +64,8 @@ def ingest_price_files(bars: DataFrame) -> DataFrame:
     for raw, ours in RAW_PRICE_NAMES.items():
         if raw in df.columns and ours not in df.columns:
             df = df.withColumnRenamed(raw, ours)
-    return df.select(
-        ticker.alias("ticker"),
-        F.col("date").cast("string").alias("date"),
-        *[F.col(c).cast("double").alias(c) for c in ["open", "high", "low", "close", "adj_close"]],
-        F.col("volume").cast("string").alias("volume"),
-    )
+    types = {"date": "string"} | dict.fromkeys(["open", "high", "low", "close", "adj_close"], "double") | {"volume": "string"}
+    return df.select(ticker.alias("ticker"), *[F.col(c).cast(t).alias(c) for c, t in types.items() if c in df.columns])
 
 
 # ------------------------------------------------------------------- silver

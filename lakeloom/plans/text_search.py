@@ -7,6 +7,8 @@ place; matching uses Spark's ``rlike``, which has Java's regex dialect.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,21 +33,19 @@ def search_lines(lines: DataFrame, regex: str, col: str = "line") -> DataFrame:
     return lines.where(F.col(col).rlike(regex))
 
 
-# Pattern parts that can match on a line but not inside the whole text: start/end-of-input anchors,
-# lookaround (which sees past the line end inside a document) and flags switched off.
-_WHOLE_INPUT_TOKENS = ("\\A", "\\Z", "\\z", "\\G", "(?<", "(?=", "(?!", "(?-")
+# Letters, digits, spaces and plain sets of them: such a pattern cannot match across a line end, nor depend
+# on what stands around its match, so it is in a text exactly if it is in one of its lines.
+_PLAIN_PATTERN = re.compile(r"(?:[A-Za-z0-9 ]|\[[A-Za-z0-9]+\])+")
 
 
 def search_documents(docs: DataFrame, regex: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Lines of the documents in which ``regex`` matches anywhere, with document key and line number.
 
-    When the pattern means the same on a line as inside a multi-line text
-    (no start/end-of-input anchors or lookbehind), documents without any match
-    are dropped first with one multi-line search over the whole text, so only
-    documents that match are split into lines.
+    For plain patterns, documents without a match are dropped before the
+    others are split into lines; every other pattern is tried on every line.
     """
-    if not any(tok in regex for tok in _WHOLE_INPUT_TOKENS):
-        docs = docs.where(F.col(text).rlike("(?m)" + regex))
+    if _PLAIN_PATTERN.fullmatch(regex):
+        docs = docs.where(F.col(text).rlike(regex))
     return search_lines(document_lines(docs, key, text), regex)
 
 

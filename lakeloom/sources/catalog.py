@@ -65,20 +65,22 @@ def repoint_table(spark: SparkSession, name: str, path: str, schema, fmt: str =
     Partition columns keep their declared type, so text values such as
     '007' read back unchanged.
     """
-    if "." in name:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(name.rsplit('.', 1)[0])}")
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    database, _, table = name.rpartition(".")
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
+    # The new entry is completed under a name of its own; until then the old table stays readable.
+    fresh = f"{database}.{table}_{new_run_id()}" if database else f"{table}_{new_run_id()}"
     if partition_by:
         ordered = [f for f in schema.fields if f.name not in partition_by]
         ordered += [schema[c] for c in partition_by]
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ordered)
         parts = ", ".join(f"`{c}`" for c in partition_by)
-        spark.sql(
-            f"CREATE TABLE {_quote(name)} ({ddl}) USING {fmt} PARTITIONED BY ({parts}) LOCATION '{path}'"
-        )
-        spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")
+        spark.sql(f"CREATE TABLE {_quote(fresh)} ({ddl}) USING {fmt} PARTITIONED BY ({parts}) LOCATION '{path}'")
+        spark.sql(f"ALTER TABLE {_quote(fresh)} RECOVER PARTITIONS")
     else:
-        spark.catalog.createTable(name, path=path, source=fmt, schema=schema)
+        spark.catalog.createTable(fresh, path=path, source=fmt, schema=schema)
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    spark.sql(f"ALTER TABLE {_quote(fresh)} RENAME TO {_quote(name)}")
     spark.catalog.refreshTable(name)
 
 
@@ -91,9 +93,9 @@ def save_table(df: DataFrame, name: str, partition_by: Sequence[str] = (), root:
 def save_table_partitioned(
     df: DataFrame, name: str, by: Sequence[str], fmt: str = "parquet", root: str | None = None
 ) -> DataFrame:
-    """Partitioned table, one directory per key. Delta is used only when its package is installed."""
+    """Partitioned table, one directory per key. Delta needs its package in the session."""
     if fmt == "delta" and not _delta_available(df.sparkSession):
-        fmt = "parquet"
+        raise ValueError("the session has no Delta package; use another format")
     publish_snapshot(df, name, by, root, fmt=fmt)
     return df.sparkSession.table(name)
 
