@@ -11,7 +11,7 @@ import argparse
 import importlib
 import inspect
 
-JOB_MODULES = ["equity", "club", "retail", "grades", "indicators", "text_search", "telemetry", "vectors", "streams"]
+JOB_MODULES = ["equity", "club", "retail", "grades", "indicators", "text_search", "telemetry", "vectors", "streams", "raw_catalog"]
 
 
 def available() -> dict:

@@ -135,6 +135,14 @@ def delete_members_without_bookings(spark: SparkSession, d: str) -> DataFrame:
     return save_table(kept, "club.members").select(*C.MEMBER_COLUMNS)
 
 
+def facility_monthly_profit(spark: SparkSession, d: str) -> DataFrame:
+    return C.facility_monthly_profit(_bookings(spark, d), _facilities(spark, d))
+
+
+def member_directory(spark: SparkSession, d: str) -> DataFrame:
+    return C.member_directory(_members(spark, d))
+
+
 def cheap_facilities(spark: SparkSession, d: str) -> DataFrame:
     return C.cheap_facilities(_facilities(spark, d))
 
@@ -408,3 +416,20 @@ SELECT 'members' AS table_name, count(*) AS row_count FROM club_members
 UNION ALL SELECT 'facilities', count(*) FROM club_facilities
 UNION ALL SELECT 'bookings', count(*) FROM club_bookings
 """
+
+FACILITY_MONTHLY_PROFIT_SQL = """
+WITH b AS (SELECT *, year(starttime) * 100 + month(starttime) AS year_month FROM club_bookings),
+grid AS (SELECT * FROM club_facilities, (SELECT DISTINCT year_month FROM b) m),
+earned AS (SELECT g.facid, g.name, g.year_month, g.monthlymaintenance,
+                  coalesce(sum(b.slots * CASE WHEN b.memid = 0 THEN g.guestcost ELSE g.membercost END), 0) AS revenue
+           FROM grid g LEFT JOIN b ON g.facid = b.facid AND g.year_month = b.year_month GROUP BY ALL)
+SELECT facid, name, CAST(year_month AS INTEGER) AS year_month, CAST(revenue AS DECIMAL(38,4)) AS revenue,
+       CAST(revenue - monthlymaintenance AS DECIMAL(38,4)) AS profit
+FROM earned
+"""
+
+MEMBER_DIRECTORY_SQL = """
+SELECT m.memid, concat_ws(', ', m.surname, m.firstname) AS name, concat_ws(' ', r.firstname, r.surname) AS recommended_by
+FROM club_members m LEFT JOIN club_members r ON m.recommendedby = r.memid
+ORDER BY m.surname NULLS LAST, m.firstname NULLS LAST, m.memid
+"""

@@ -79,6 +79,10 @@ def industry_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
     return save_table(E.industry_volatility(_gold(spark, tables_dir)), "equity.gold_industry_volatility")
 
 
+def stock_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.stock_performance(_gold(spark, tables_dir))
+
+
 def ticker_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     prices = E.validate_prices(_bronze(spark, tables_dir))
     companies = E.normalize_companies(_raw_companies(spark, tables_dir))
@@ -288,3 +292,10 @@ UNION ALL SELECT 'gold_industry_volatility', 'columns', 0
 UNION ALL SELECT 'gold_industry_volatility', 'metric_missing',
   (SELECT count(*) FROM ({INDUSTRY_VOLATILITY_SQL}) i WHERE avg_20d_volatility IS NULL OR isnan(avg_20d_volatility))
 """
+
+STOCK_PERFORMANCE_SQL = f"""
+SELECT ticker, any_value(company_name) AS company_name, any_value(sector) AS sector, any_value(industry) AS industry,
+       min(date) AS first_date, max(date) AS last_date, count(*) AS trading_days,
+       arg_max(adj_close, date) / arg_min(adj_close, date) - 1 AS total_return, stddev_samp(daily_return) AS volatility
+FROM ({ENRICH_PRICES_SQL}) e GROUP BY ticker
+"""

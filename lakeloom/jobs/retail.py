@@ -77,6 +77,11 @@ def rfm_scores(spark: SparkSession, d: str) -> DataFrame:
     return R.rfm_scores(R.rfm_all(_tx(spark, d)))
 
 
+def rfm_clean_scores(spark: SparkSession, d: str) -> DataFrame:
+    """Quintile scores of each customer over complete, positive lines, against a fixed date."""
+    return R.rfm_scores(R.rfm_clean(_tx(spark, d)))
+
+
 def rfm_segments(spark: SparkSession, d: str) -> DataFrame:
     return R.rfm_segments(R.rfm_scores(R.rfm_all(_tx(spark, d))))
 
@@ -320,10 +325,10 @@ CUSTOMERS_PER_COUNTRY_SQL = f"""
 SELECT country, count(DISTINCT customer_id) AS customers FROM {_TX} WHERE customer_id IS NOT NULL GROUP BY country
 """
 
-_CLEAN_SCORES_SQL = RFM_SCORES_SQL.replace(RFM_ALL_SQL, RFM_CLEAN_SQL)
+RFM_CLEAN_SCORES_SQL = RFM_SCORES_SQL.replace(RFM_ALL_SQL, RFM_CLEAN_SQL)
 
 CLEAN_SEGMENT_SUMMARY_SQL = f"""
 SELECT {_SEGMENT_CASE} AS segment, count(*) AS customers, avg(recency) AS avg_recency,
        avg(frequency) AS avg_frequency, avg(CAST(monetary AS DOUBLE)) AS avg_monetary
-FROM ({_CLEAN_SCORES_SQL}) s GROUP BY 1
+FROM ({RFM_CLEAN_SCORES_SQL}) s GROUP BY 1
 """

@@ -132,8 +132,7 @@ def dedup_by_key(
     for i, (name, direction) in enumerate(order):
         # NULL is the smallest value inside a struct: last under max, first under min. A flag turns that round.
         if nulls_last != use_max:
-            missing = F.col(name).isNull()
-            fields.append(F.when(missing, int(nulls_last)).otherwise(int(not nulls_last)).alias(f"_f{i}"))
+            fields.append(F.col(name).isNull().cast("int").alias(f"_f{i}"))
         as_is = use_max or direction == "asc"
         value = F.col(name) if as_is else _orderable(F.col(name), types[name], descending=True)
         fields.append(value.alias(f"_k{i}"))

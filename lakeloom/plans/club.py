@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.functions.dates import date_series, in_period
+from lakeloom.functions.text import concat_present
 from lakeloom.operators import tables as T
 from lakeloom.operators.ranking import number_rows
 from lakeloom.operators.relational import attach_scalar, top_groups_with_ties
@@ -170,6 +171,37 @@ def recommendation_counts(members: DataFrame) -> DataFrame:
     )
 
 
+def facility_monthly_profit(bookings: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Revenue and profit after maintenance per facility and month with any booking.
+
+    Slots are summed per facility, month and kind of booker first; costs are
+    applied to the sums. The guest account pays the guest price.
+    """
+    month = (F.year("starttime") * 100 + F.month("starttime")).cast("int")
+    guest = F.coalesce(F.col("memid") == 0, F.lit(False))
+    slots = bookings.groupBy("facid", month.alias("year_month")).agg(
+        F.coalesce(F.sum(F.when(guest, F.col("slots"))), F.lit(0)).cast("decimal(19,0)").alias("guest_slots"),
+        F.coalesce(F.sum(F.when(~guest, F.col("slots"))), F.lit(0)).cast("decimal(19,0)").alias("member_slots"),
+    )
+    months = bookings.agg(F.collect_set(month)).scalar()
+    grid = facilities.withColumn("year_month", F.explode(months))
+    revenue = F.col("guest_slots") * F.col("guestcost") + F.col("member_slots") * F.col("membercost")
+    revenue = F.coalesce(revenue, F.lit(0)).cast("decimal(38,4)")
+    joined = grid.join(slots, ["facid", "year_month"], "left").withColumn("revenue", revenue)
+    profit = (F.col("revenue") - F.col("monthlymaintenance")).cast("decimal(38,4)")
+    return joined.select("facid", "name", "year_month", "revenue", profit.alias("profit"))
+
+
+def member_directory(members: DataFrame) -> DataFrame:
+    """Each member's name and recommender as single texts; missing parts are left out with their separator."""
+    known = members.select(F.col("memid").alias("recommendedby"), concat_present(" ", "firstname", "surname").alias("by"))
+    joined = members.join(known, "recommendedby", "left")
+    ordered = joined.orderBy(F.col("surname").asc_nulls_last(), F.col("firstname").asc_nulls_last(), "memid")
+    return ordered.select(
+        "memid", concat_present(", ", "surname", "firstname").alias("name"), F.coalesce("by", F.lit("")).alias("recommended_by")
+    )
+
+
 def cheap_facilities(facilities: DataFrame) -> DataFrame:
     """Member fee above 0 and below a fiftieth of upkeep, compared exactly as decimals."""
     return facilities.where(

@@ -179,6 +179,19 @@ def ticker_coverage(prices: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
+def stock_performance(enriched: DataFrame) -> DataFrame:
+    """Total return and volatility of daily returns per ticker over all its dates: one partial aggregation."""
+    first, last = F.min_by("adj_close", "date"), F.max_by("adj_close", "date")
+    return enriched.groupBy("ticker").agg(
+        *[F.max(c).alias(c) for c in ["company_name", "sector", "industry"]],
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.count(F.lit(1)).alias("trading_days"),
+        (last / first - 1).alias("total_return"),
+        F.stddev_samp("daily_return").alias("volatility"),
+    )
+
+
 def latest_prices(prices: DataFrame, k: int = 5) -> DataFrame:
     """The k most recent rows of every ticker."""
     return top_per_group(prices, ["ticker"], [F.col("date").desc()], k)

@@ -126,14 +126,14 @@ def cache_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def describe_catalog(spark: SparkSession, database: str | None = None) -> DataFrame:
-    """One row per (table, column) with the column's type."""
+    """One row per (table, column) with the column's place from 1 and its type."""
     tables = spark.catalog.listTables(database)
     rows = []
     for t in tables:
         full = f"{t.database}.{t.name}" if t.database else t.name
-        for c in spark.catalog.listColumns(full):
-            rows.append((t.name, c.name, c.dataType, bool(c.isPartition)))
-    schema = "table_name string, column_name string, data_type string, is_partition boolean"
+        for position, c in enumerate(spark.catalog.listColumns(full), 1):
+            rows.append((t.name, position, c.name, c.dataType, bool(c.isPartition)))
+    schema = "table_name string, position int, column_name string, data_type string, is_partition boolean"
     return spark.createDataFrame(rows, schema)
 
 
