@@ -37,17 +37,6 @@ def parse_timestamp_ntz(c: ColumnOrName, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Co
     return F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
 
 
-def date_parts(c: ColumnOrName) -> dict[str, Column]:
-    """Calendar year, month, ISO week and ISO week-numbering year."""
-    d = _col(c)
-    return {
-        "year": F.year(d),
-        "month": F.month(d),
-        "week": F.weekofyear(d),
-        "week_year": F.extract(F.lit("YEAROFWEEK"), d),
-    }
-
-
 def year_month(c: ColumnOrName) -> Column:
     """Integer month key YYYYMM."""
     d = _col(c)

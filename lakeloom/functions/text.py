@@ -15,43 +15,11 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def normalize_text(c: ColumnOrName, case: str | None = None) -> Column:
-    """Trim surrounding spaces (tabs stay) and optionally fold case ('upper' or 'lower')."""
-    out = F.trim(_col(c))
-    if case == "upper":
-        out = F.upper(out)
-    elif case == "lower":
-        out = F.lower(out)
-    return out
-
-
-def concat_strict(*cols: ColumnOrName) -> Column:
-    """Concatenation that is NULL when any part is NULL; numbers are cast to text."""
-    return F.concat(*[_col(c).cast("string") for c in cols])
-
-
 def concat_present(sep: str, *cols: ColumnOrName) -> Column:
     """Concatenation that skips NULL parts; all NULL gives an empty string."""
     return F.concat_ws(sep, *[_col(c) for c in cols])
 
 
-def text_slice(c: ColumnOrName, pos: int, n: int) -> Column:
-    """1-based substring."""
-    return F.substring(_col(c), pos, n)
-
-
-def text_has(c: ColumnOrName, text: str, where: str = "anywhere") -> Column:
-    """Literal prefix ('start') or containment ('anywhere') test, case-sensitive."""
-    if where == "start":
-        return _col(c).startswith(text)
-    return _col(c).contains(text)
-
-
-def extract_group(c: ColumnOrName, regex: str, n: int = 1) -> Column:
-    """Regex capture group; an empty string when nothing matches."""
-    return F.regexp_extract(_col(c), regex, n)
-
-
 def percent_decode(c: ColumnOrName) -> Column:
     """Decode %XX escapes as UTF-8 while keeping a literal '+' (unlike form decoding).
 

@@ -8,7 +8,6 @@ SQL over views named after the input tables; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakeloom.plans import equity as E
 from lakeloom.tables import load

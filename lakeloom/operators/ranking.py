@@ -142,11 +142,6 @@ def exact_quantiles(
     return found.select(*cols)
 
 
-def rank_first(df: DataFrame, value: str, tiebreak: str, out: str = "rank") -> DataFrame:
-    """Unique ranks 1..n by value ascending, ties by ``tiebreak`` ascending (pandas ``rank(method='first')``)."""
-    return number_rows(df, [F.col(value).asc_nulls_last(), F.col(tiebreak).asc_nulls_last()], out=out)
-
-
 def quantile_edges(df: DataFrame, cols: Sequence[str], q: int = 5) -> dict[str, list]:
     """Inner edges (the 1/q ... (q-1)/q interpolated quantiles) of several columns in one distributed pass.
 

@@ -1,4 +1,4 @@
-"""General relational operators: projection, filters, deduplication, joins, aggregates, sorts and sets.
+"""General relational operators: filters, deduplication, joins, aggregates, sorts and sets.
 
 Where an operation is a single built-in call the jobs use that call directly;
 the functions here add the semantics that need care (NULL handling, ties,
@@ -7,16 +7,13 @@ skew-safe deduplication, half-open periods).
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-from lakeloom.functions.numbers import try_cast
 from pyspark.sql import types as T
 
-from lakeloom.functions.dates import in_period, wall_clock_micros
+from lakeloom.functions.dates import wall_clock_micros
 
 ColumnOrName = Column | str
 
@@ -25,58 +22,9 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# ---------------------------------------------------------------- projection
-
-
-def select_columns(df: DataFrame, cols: Sequence[ColumnOrName]) -> DataFrame:
-    return df.select(*cols)
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename by an explicit map; names absent from the frame are ignored."""
-    present = {k: v for k, v in mapping.items() if k in df.columns}
-    return df.withColumnsRenamed(present)
-
-
-def derive_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
-    return df.withColumns(dict(exprs))
-
-
-def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Enforce types; malformed values become NULL instead of failing under ANSI mode."""
-    return df.withColumns({c: try_cast(F.col(c), t) for c, t in types.items()})
-
-
 # ------------------------------------------------------------------- filters
 
 
-def filter_period(df: DataFrame, ts: str, start: str, end: str | None = None) -> DataFrame:
-    """Half-open range start <= ts < end (end optional)."""
-    return df.where(in_period(ts, start, end))
-
-
-def filter_like(df: DataFrame, col: str, pattern: str) -> DataFrame:
-    return df.where(F.col(col).like(pattern))
-
-
-def filter_ilike(df: DataFrame, col: str, pattern: str) -> DataFrame:
-    return df.where(F.col(col).ilike(pattern))
-
-
-def filter_regex(df: DataFrame, col: str, regex: str) -> DataFrame:
-    return df.where(F.col(col).rlike(regex))
-
-
-def filter_in(df: DataFrame, col: str, values: Iterable) -> DataFrame:
-    return df.where(F.col(col).isin(list(values)))
-
-
-def is_missing(c: ColumnOrName, nan: bool = False) -> Column:
-    """IS NULL, or NULL-or-NaN for floating columns when ``nan`` is set."""
-    col = _col(c)
-    return (col.isNull() | F.isnan(col)) if nan else col.isNull()
-
-
 def delete_where(df: DataFrame, cond: Column) -> DataFrame:
     """Remove rows where the predicate is true; a NULL predicate keeps the row."""
     return df.where(~F.coalesce(cond, F.lit(False)))
@@ -147,10 +95,6 @@ def dedup_by_key(
     return out.select(*[F.col(c) if c in keys else F.col("_best").getField(place[c]).alias(c) for c in df.columns])
 
 
-def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*cols).distinct()
-
-
 # --------------------------------------------------------------------- joins
 
 
@@ -162,14 +106,6 @@ def missing_keys(left: DataFrame, right: DataFrame, left_key: str, right_key: st
     return keys.join(other, "_k", "left_anti").withColumnRenamed("_k", left_key)
 
 
-def join_parent(
-    df: DataFrame, key: str, parent_key: str, cols: Sequence[str], prefix: str = "parent_"
-) -> DataFrame:
-    """Left self-join: each row with columns of the row whose ``key`` equals its ``parent_key``."""
-    parents = df.select(F.col(key).alias("_pk"), *[F.col(c).alias(prefix + c) for c in cols])
-    return df.join(parents, F.col(parent_key) == F.col("_pk"), "left").drop("_pk")
-
-
 def rows_at_group_max(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Every row whose value equals its group's maximum; ties are all kept.
 
@@ -189,11 +125,6 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k
 # ---------------------------------------------------------------- aggregates
 
 
-def count_by(df: DataFrame, key: str, out: str = "count") -> DataFrame:
-    """Rows per non-NULL key."""
-    return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(out))
-
-
 def top_groups_with_ties(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
     """All groups whose sum equals the largest sum. The maximum is a scalar subquery."""
     totals = df.groupBy(key).agg(F.sum(value).cast("bigint").alias(out))
@@ -213,29 +144,9 @@ def top_groups(df: DataFrame, key: str, value: Column, k: int, out: str, rank: s
     return top.select(F.row_number().over(w).cast("int").alias(rank), key, out)
 
 
-def pivot_counts(df: DataFrame, index: str, column: str, values: Sequence, value: Column) -> DataFrame:
-    """Long to wide with an explicit value list (no extra pass to discover it); empty cells are 0."""
-    return df.groupBy(index).pivot(column, list(values)).agg(value).fillna(0)
-
-
-def value_counts(df: DataFrame, col: str, out: str = "count") -> DataFrame:
-    return (
-        df.where(F.col(col).isNotNull())
-        .groupBy(col)
-        .agg(F.count(F.lit(1)).alias(out))
-        .orderBy(F.col(out).desc(), F.col(col))
-    )
-
-
 # ------------------------------------------------------------- sorts and sets
 
 
-def sort_rows(df: DataFrame, keys: Sequence[tuple[str, str]]) -> DataFrame:
-    """Total order with NULLs last in both directions."""
-    exprs = [F.col(k).desc_nulls_last() if d == "desc" else F.col(k).asc_nulls_last() for k, d in keys]
-    return df.orderBy(*exprs)
-
-
 def cluster_and_sort(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """DISTRIBUTE BY ... SORT BY: each key's rows in one partition, sorted inside it; no global order."""
     return df.repartition(*by).sortWithinPartitions(*by, *order)
@@ -246,11 +157,6 @@ def union_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.union(b).distinct()
 
 
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    """Concatenate frames by column name, keeping duplicates."""
-    return reduce(DataFrame.unionByName, frames)
-
-
 def slice_rows(df: DataFrame, order: Sequence[Column], start: int, stop: int) -> DataFrame:
     """Rows at positions [start, stop) of a total order (0-based, end excluded)."""
     return df.orderBy(*order).offset(start).limit(stop - start)
@@ -283,29 +189,11 @@ def attach_scalar(df: DataFrame, agg: Column, name: str, source: DataFrame | Non
     return df.withColumn(name, (source or df).agg(agg).scalar())
 
 
-def merge_aggregates(a: DataFrame, b: DataFrame, key: str, suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
-    """Inner merge of two per-key tables; clashing column names get suffixes."""
-    clash = (set(a.columns) & set(b.columns)) - {key}
-    left = a.withColumnsRenamed({c: c + suffixes[0] for c in clash})
-    right = b.withColumnsRenamed({c: c + suffixes[1] for c in clash})
-    return left.join(right, key, "inner")
-
-
-def drop_missing(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    """Drop rows with a NULL (or NaN, for floating columns) in any listed column, or any column."""
-    return df.dropna(how="any", subset=list(subset) if subset else None)
-
-
 def from_rows(spark, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A small literal table (lookups, inserted rows)."""
     return spark.createDataFrame(list(rows), schema)
 
 
-def top_rows(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
-    """The first k rows of a total order; planned as a per-partition top-k, not a full sort."""
-    return df.orderBy(*order).limit(k)
-
-
 def head_rows(df: DataFrame, n: int) -> DataFrame:
     """Any n rows, as a preview (no order is implied)."""
     return df.limit(n)

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeloom.operators.quality import REPORT_SCHEMA
 from lakeloom.operators.ranking import number_rows
 
 
@@ -188,10 +187,6 @@ def enforce_constraints(report: DataFrame) -> DataFrame:
     return report
 
 
-def empty_report(spark) -> DataFrame:
-    return spark.createDataFrame([], REPORT_SCHEMA)
-
-
 def number_in_order(df: DataFrame, order: Sequence[Column], out: str = "row_number") -> DataFrame:
     """Gap-free 1-based numbering in a total order, distributed (see ``ranking.number_rows``)."""
     return number_rows(df, order, out=out)

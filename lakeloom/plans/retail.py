@@ -11,11 +11,13 @@ invoice) table that is already much smaller than the lines.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.functions.dates import elapsed_days, parse_timestamp_ntz, year_month
-from lakeloom.operators.ranking import bins_from_edges, exact_quantiles, quantile_edges, rank_bins, rank_first
+from lakeloom.operators.ranking import bins_from_edges, exact_quantiles, quantile_edges, rank_bins, running_count
 from lakeloom.operators.relational import label_when, period_change, top_groups
 from lakeloom.session import materialize
 
@@ -106,34 +108,40 @@ def central_summary(values: DataFrame, col: str) -> DataFrame:
 def invoice_distribution(amounts: DataFrame, q: float = 0.85) -> DataFrame:
     """Central summary of invoice amounts, for all invoices and for those at or below the q quantile.
 
-    Three distributed passes over the (checkpointed) amounts: the median and
-    the cut in one exact-quantile computation, the median below the cut in a
-    second, and one aggregation of per-value counts that yields extremes,
-    means and modes of both populations.
+    Amounts are reduced to one row per distinct value and ranked once. Those up
+    to the cut are the start of that ranking, so both medians, the cut and all
+    other figures are read from it.
     """
-    vals = materialize(amounts.select(F.col("invoice_amount").cast("double").alias("v")))
-    top = exact_quantiles(vals, "v", [0.5, q], names=["median", "cut"]).first()
-    cut = top["cut"] if top is not None else None
-    below = exact_quantiles(vals.where(F.col("v") <= F.lit(cut)), "v", [0.5], names=["median"]).first()
-    counts = vals.where(F.col("v").isNotNull()).groupBy("v").agg(F.count(F.lit(1)).alias("_n"))
-    inside = F.col("v") <= F.lit(cut)
-    # Per-value counts are one row per distinct amount; min over (-count, value) is the smallest most-frequent.
-    s = counts.agg(
-        F.min("v").alias("min_all"), F.max("v").alias("max_all"),
-        (F.sum(F.col("v") * F.col("_n")) / F.sum("_n")).alias("mean_all"),
-        F.min(F.struct((-F.col("_n")).alias("k"), F.col("v").alias("v"))).getField("v").alias("mode_all"),
-        F.min(F.when(inside, F.col("v"))).alias("min_in"), F.max(F.when(inside, F.col("v"))).alias("max_in"),
-        (F.sum(F.when(inside, F.col("v") * F.col("_n"))) / F.sum(F.when(inside, F.col("_n")))).alias("mean_in"),
-        F.min(F.when(inside, F.struct((-F.col("_n")).alias("k"), F.col("v").alias("v")))).getField("v").alias("mode_in"),
+    v, n = F.col("v"), F.col("_n")
+    values = amounts.select(F.col("invoice_amount").cast("double").alias("v")).where(v.isNotNull())
+    counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("_n"))
+    ranked = materialize(running_count(counts, ["v"], weight="_n", before="_before", total="_total"))
+
+    def quantile(share: float, size: int) -> Column:
+        """The interpolated quantile of the first ``size`` ranked amounts."""
+        place = share * max(size - 1, 0)
+        low, high = (F.max(F.when((F.col("_before") <= k) & (F.col("_before") + n > k), v)) for k in (math.floor(place), math.ceil(place)))
+        return low + (high - low) * F.lit(place - math.floor(place))
+
+    total = ranked.agg(F.sum("_n")).first()[0] or 0
+    cut = ranked.agg(quantile(q, total)).first()[0]
+    inside = v <= F.lit(cut).cast("double")
+    size_in = ranked.where(inside).agg(F.sum("_n")).first()[0] or 0
+    # Min over (-count, value) is the smallest of the most frequent amounts.
+    mode = F.struct((-n).alias("k"), v.alias("v"))
+    s = ranked.agg(
+        F.min("v").alias("min_all"), F.max("v").alias("max_all"), (F.sum(v * n) / F.sum(n)).alias("mean_all"),
+        F.min(mode).getField("v").alias("mode_all"), quantile(0.5, total).alias("median_all"),
+        F.min(F.when(inside, v)).alias("min_in"), F.max(F.when(inside, v)).alias("max_in"),
+        (F.sum(F.when(inside, v * n)) / F.sum(F.when(inside, n))).alias("mean_in"),
+        F.min(F.when(inside, mode)).getField("v").alias("mode_in"), quantile(0.5, size_in).alias("median_in"),
     )
-    med_all = top["median"] if top is not None else None
-    med_in = below["median"] if below is not None else None
     rows = F.array(
         F.struct(F.lit("all").alias("population"), F.col("min_all").alias("min"), F.col("max_all").alias("max"),
-                 F.col("mean_all").alias("mean"), F.lit(med_all).cast("double").alias("median"),
+                 F.col("mean_all").alias("mean"), F.col("median_all").alias("median"),
                  F.col("mode_all").alias("mode")),
         F.struct(F.lit("upto_p85").alias("population"), F.col("min_in").alias("min"), F.col("max_in").alias("max"),
-                 F.col("mean_in").alias("mean"), F.lit(med_in).cast("double").alias("median"),
+                 F.col("mean_in").alias("mean"), F.col("median_in").alias("median"),
                  F.col("mode_in").alias("mode")),
     )
     return s.select(F.inline(rows))
@@ -236,7 +244,6 @@ def rfm_scores(rfm: DataFrame) -> DataFrame:
     columns; they enter the scoring as literals.
     """
     rfm = materialize(rfm)
-    n = F.lit(rfm.count())
     edges = quantile_edges(rfm, ["recency", "monetary"], 5)
     scored = rfm.withColumns(
         {
@@ -244,8 +251,9 @@ def rfm_scores(rfm: DataFrame) -> DataFrame:
             "m_score": bins_from_edges("monetary", edges["monetary"]),
         }
     )
-    scored = rank_first(scored, "frequency", "customer_id", out="_f_rank")
-    scored = scored.withColumn("f_score", rank_bins("_f_rank", n, 5)).drop("_f_rank")
+    order = [F.col("frequency").asc_nulls_last(), F.col("customer_id").asc_nulls_last()]
+    scored = running_count(scored, order, before="_before", total="_customers")
+    scored = scored.withColumn("f_score", rank_bins(F.col("_before") + 1, "_customers", 5))
     code = F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"), F.col("m_score").cast("string"))
     return scored.select(
         "customer_id", "recency", "frequency", "monetary", "r_score", "f_score", "m_score", code.alias("rfm_code")

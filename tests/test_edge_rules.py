@@ -115,3 +115,14 @@ def test_tail_of_student_t():
         assert stats.t_two_sided_p(t, 1) == pytest.approx(1 - 2 / math.pi * math.atan(t))
         assert stats.t_two_sided_p(t, 2) == pytest.approx(1 - t / math.sqrt(2 + t * t))
     assert stats.t_two_sided_p(3.0, 5e6) == pytest.approx(math.erfc(3 / math.sqrt(2)), rel=1e-5)
+
+
+def test_created_table_and_slices(spark):
+    from lakeloom.operators.relational import from_rows, head_rows, slice_rows
+    from lakeloom.operators.tables import create_table
+
+    create_table(spark, "edge.created", "id bigint, name string")
+    assert spark.table("edge.created").dtypes == [("id", "bigint"), ("name", "string")]
+    rows = from_rows(spark, [(i,) for i in range(10)], "v int")
+    assert [r.v for r in slice_rows(rows, [rows.v.desc()], 2, 4).collect()] == [7, 6]
+    assert head_rows(rows, 3).count() == 3
