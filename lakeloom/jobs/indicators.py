@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.plans import indicators as I
-from lakeloom.sources.catalog import cache_table, register_external_table
+from lakeloom.sources.catalog import cache_table, register_external_table, save_table
 from lakeloom.tables import load, table_path
 
 GROWTH_CODE = "EC.GDP.RGRW.ZS"
@@ -34,6 +34,13 @@ def indicator_peak(spark: SparkSession, d: str) -> DataFrame:
     return I.indicator_peak(load(spark, d, "indicator_values"), GROWTH_CODE)
 
 
+def indicator_panel_job(spark: SparkSession, d: str) -> DataFrame:
+    """The checked panel, published beside the rows that it left out."""
+    checked, quarantined = I.check_panel(load(spark, d, "indicator_values"))
+    save_table(quarantined, "indicators.quarantine")
+    return save_table(checked, "indicators.checked_panel")
+
+
 # ------------------------------------------- the same results stated in DuckDB SQL
 
 REGISTER_INDICATOR_PANEL_SQL = "SELECT count(*) AS row_count FROM indicator_values"
@@ -55,3 +62,9 @@ WITH r AS (SELECT country_name, country_code, year, indicator_value FROM indicat
 SELECT r.* FROM r JOIN (SELECT country_code, max(indicator_value) AS peak FROM r GROUP BY country_code) p
   ON r.country_code = p.country_code AND r.indicator_value = p.peak
 """
+
+INDICATOR_PANEL_JOB_SQL = """
+SELECT country_code, indicator_code, year, min(indicator_value) AS indicator_value FROM indicator_values
+WHERE year IS NOT NULL AND indicator_value IS NOT NULL AND NOT isnan(indicator_value)
+GROUP BY country_code, indicator_code, year HAVING count(DISTINCT indicator_value) = 1
+"""

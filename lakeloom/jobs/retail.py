@@ -102,6 +102,14 @@ def retail_segmentation_job(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def winback_recommendations(spark: SparkSession, d: str) -> DataFrame:
+    """Five products to offer to each valuable customer who stopped buying."""
+    tx = _tx(spark, d)
+    scores = R.rfm_scores(R.rfm_clean(tx))
+    lost = scores.where(R.segment_of(scores["r_score"], scores["f_score"]) == "Can't Lose")
+    return R.recommend_products(tx, lost)
+
+
 def top_products_by_quantity(spark: SparkSession, d: str) -> DataFrame:
     return R.top_products_by_quantity(_raw(spark, d))
 
@@ -332,3 +340,29 @@ SELECT {_SEGMENT_CASE} AS segment, count(*) AS customers, avg(recency) AS avg_re
        avg(frequency) AS avg_frequency, avg(CAST(monetary AS DOUBLE)) AS avg_monetary
 FROM ({RFM_CLEAN_SCORES_SQL}) s GROUP BY 1
 """
+
+WINBACK_RECOMMENDATIONS_SQL = f"""
+WITH lines AS (
+  SELECT DISTINCT customer_id, invoice_no, stock_code FROM {_TX}
+  WHERE quantity > 0 AND line_amount > 0 AND invoice_no IS NOT NULL AND regexp_matches(stock_code, '^[0-9]')
+    AND description IS NOT NULL AND invoice_date IS NOT NULL AND customer_id IS NOT NULL AND country IS NOT NULL),
+baskets AS (SELECT DISTINCT invoice_no, stock_code FROM lines),
+pairs AS (SELECT a.stock_code AS owned, b.stock_code, count(*) AS n
+          FROM baskets a JOIN baskets b ON a.invoice_no = b.invoice_no AND a.stock_code <> b.stock_code GROUP BY ALL),
+held AS (SELECT DISTINCT l.customer_id, l.stock_code FROM lines l JOIN ({RFM_CLEAN_SCORES_SQL}) s
+         ON l.customer_id = s.customer_id WHERE s.r_score <= 2 AND s.f_score = 5),
+scored AS (SELECT h.customer_id, p.stock_code, CAST(sum(p.n) AS BIGINT) AS score FROM held h JOIN pairs p
+           ON h.stock_code = p.owned GROUP BY ALL)
+SELECT customer_id, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, stock_code) AS INTEGER) AS rank,
+       stock_code, score
+FROM scored s WHERE NOT EXISTS (FROM held h WHERE h.customer_id = s.customer_id AND h.stock_code = s.stock_code)
+QUALIFY rank <= 5
+"""
+
+MONTHLY_REPORT_SQL = f"""
+SELECT o.year_month, o.orders, o.canceled, o.placed, g.sales, g.growth_pct, a.active_customers, n.new_customers,
+       n.existing_customers
+FROM ({MONTHLY_ORDERS_SQL}) o JOIN ({MONTHLY_GROWTH_SQL}) g ON o.year_month IS NOT DISTINCT FROM g.year_month
+JOIN ({MONTHLY_ACTIVE_CUSTOMERS_SQL}) a ON o.year_month IS NOT DISTINCT FROM a.year_month
+JOIN ({NEW_VS_EXISTING_SQL}) n ON o.year_month IS NOT DISTINCT FROM n.year_month
+"""

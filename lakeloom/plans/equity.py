@@ -17,7 +17,7 @@ size is below the broadcast threshold and otherwise shuffles both sides.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.functions.dates import parse_date_strict
@@ -376,6 +376,27 @@ def run_daily_job(
     return spark.table(f"{database}.gold_enriched").select(*ENRICHED_COLUMNS)
 
 
+RAW_PRICE_SCHEMA = (
+    "`Date` string, `Open` double, `High` double, `Low` double, `Close` double, `Adj Close` double, `Volume` string"
+)
+
+
+def run_daily_job_from_files(spark: SparkSession, prices_dir: str, companies_file: str, **job) -> DataFrame:
+    """The daily job over a folder of price files, one per ticker and named for it, and one company listing.
+
+    Files whose header differs from the declared columns stop the job instead
+    of being read by position. A price file is read by one task, which its
+    number of trading days bounds; many small files share a task.
+    """
+    from lakeloom.sources.files import EXACT_CSV, read_csv_keyed_by_file
+
+    strict = EXACT_CSV | {"enforceSchema": "false"}
+    prices = read_csv_keyed_by_file(spark, prices_dir, RAW_PRICE_SCHEMA, options=strict)
+    companies = spark.read.options(**EXACT_CSV).csv(companies_file)
+    companies = companies.toDF(*[c.replace(" ", "_") for c in companies.columns])
+    return run_daily_job(prices, companies, **job)
+
+
 def run_quote_job(quotes: DataFrame, table: str = "quotes.weekly_max_close", root: str | None = None) -> DataFrame:
     """Flatten fetched quote bodies, combine all companies and publish weekly maxima partitioned by company."""
     from lakeloom.sources.catalog import save_table_partitioned

@@ -231,10 +231,14 @@ def rfm_all(tx: DataFrame) -> DataFrame:
     return _rfm(tx.where(F.col("customer_id").isNotNull()), reference)
 
 
+def clean_lines(tx: DataFrame) -> DataFrame:
+    """Complete lines with positive quantity and amount."""
+    return tx.dropna().where((F.col("quantity") > 0) & (F.col("line_amount") > 0))
+
+
 def rfm_clean(tx: DataFrame, as_of: str = "2012-01-01 00:00:00") -> DataFrame:
-    """RFM over complete lines with positive quantity and amount, against a fixed instant."""
-    clean = tx.dropna().where((F.col("quantity") > 0) & (F.col("line_amount") > 0))
-    return _rfm(clean, F.lit(as_of).cast("timestamp_ntz"))
+    """RFM over clean lines, against a fixed instant."""
+    return _rfm(clean_lines(tx), F.lit(as_of).cast("timestamp_ntz"))
 
 
 def rfm_scores(rfm: DataFrame) -> DataFrame:
@@ -365,3 +369,45 @@ def customers_per_country(tx: DataFrame) -> DataFrame:
         .groupBy("country")
         .agg(F.count_distinct("customer_id").cast("bigint").alias("customers"))
     )
+
+
+def recommend_products(tx: DataFrame, customers: DataFrame, k: int = 5) -> DataFrame:
+    """The k products most often bought together with those of each customer, who holds none of them yet.
+
+    Two products' pair count is the number of invoices that hold both. Only
+    products of the given customers are paired with others. Baskets are
+    distinct products, so the catalogue bounds them; pairs are counted on each
+    executor before the shuffle. Postage and fees, whose codes do not start
+    with a digit, are no products.
+    """
+    lines = clean_lines(tx).where(F.col("stock_code").rlike("^[0-9]"))
+    held = lines.join(customers.select("customer_id"), "customer_id", "left_semi").select("customer_id", "stock_code")
+    held = materialize(held.distinct())
+    baskets = materialize(lines.select("invoice_no", "stock_code").distinct())
+    owned = baskets.join(held.select("stock_code").distinct(), "stock_code", "left_semi")
+    owned = owned.select("invoice_no", F.col("stock_code").alias("owned"))
+    pairs = owned.join(baskets, "invoice_no").where(F.col("owned") != F.col("stock_code"))
+    pairs = pairs.groupBy("owned", "stock_code").agg(F.count(F.lit(1)).alias("invoices"))
+    scores = held.toDF("customer_id", "owned").join(pairs, "owned").groupBy("customer_id", "stock_code")
+    new = scores.agg(F.sum("invoices").alias("score")).join(held, ["customer_id", "stock_code"], "left_anti")
+    order = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), F.col("stock_code"))
+    return new.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "customer_id", "rank", "stock_code", "score"
+    )
+
+
+def monthly_report(tx: DataFrame) -> DataFrame:
+    """Orders, sales, growth and customers per month, from one pass over the lines.
+
+    Lines are first reduced to one row per order and customer, on which every
+    figure can be taken. The figures are tables of one row per month.
+    """
+    orders = materialize(
+        tx.groupBy("year_month", "invoice_no", "invoice_date", "customer_id").agg(F.sum("line_amount").alias("line_amount"))
+    )
+    figures = monthly_orders(orders)
+    for more in [monthly_growth(monthly_sales(orders)), monthly_active_customers(orders), new_vs_existing(orders)]:
+        figures = figures.unionByName(more, allowMissingColumns=True)
+    # Grouping, unlike a join, also brings the rows without a month together.
+    columns = [c for c in figures.columns if c != "year_month"]
+    return figures.groupBy("year_month").agg(*[F.max(c).alias(c) for c in columns])
