@@ -77,17 +77,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     This is ``spark.checkpoint.dir`` as configured (not the per-context
     subfolder Spark creates inside it), so a restarted stream finds its
     checkpoint again. Where a session has no such setting, a folder inside the
-    session's warehouse is used, which is shared storage wherever the
-    warehouse is.
+    session's warehouse is used, unless that may be a machine's own folder on
+    a cluster, which is an error.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if path is None:
         path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        path = table_root(spark).rstrip("/") + "/_checkpoints"
+        warehouse = table_root(spark)
+        if machine_local(warehouse) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        path = warehouse.rstrip("/") + "/_checkpoints"
     return path
 
 
+def machine_local(path: str) -> bool:
+    """Whether ``path`` names the file system of a machine, not shared storage such as hdfs:// or s3a://."""
+    return "://" not in path or path.startswith("file:")
+
+
 def table_root(spark: SparkSession) -> str:
     """Root under which published table snapshots are written (the session's warehouse)."""
     return spark.conf.get("spark.sql.warehouse.dir")

@@ -1,4 +1,4 @@
-"""Recommendations, the checked indicator panel, the host report and the retail stream on small made-up rows."""
+"""Whole jobs on small made-up rows, the CSV form of raw files, and where checkpoints may lie."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
 
@@ -14,6 +15,7 @@ from lakeloom.plans import equity as E
 from lakeloom.plans import indicators as I
 from lakeloom.plans import retail as R
 from lakeloom.plans import telemetry as H
+from lakeloom.session import checkpoint_root
 from lakeloom.sources.files import EXACT_CSV, read_csv_keyed_by_file
 from lakeloom.streaming import retail as SR
 from lakeloom.streaming.host_usage import run_until_caught_up
@@ -115,3 +117,19 @@ def test_price_file_with_other_columns_is_refused(spark):
     options = EXACT_CSV | {"enforceSchema": "false"}
     with pytest.raises(Exception, match="(?i)header"):
         read_csv_keyed_by_file(spark, root, "Date string, Open double, High double", options=options).collect()
+
+
+@pytest.mark.parametrize(
+    "master,warehouse,refused",
+    [("yarn", "/var/warehouse", True), ("yarn", "file:/var/warehouse", True), ("yarn", "hdfs://n/w", False), ("local[2]", "/tmp/w", False)],
+)
+def test_checkpoints_need_a_shared_folder_on_a_cluster(master, warehouse, refused):
+    # Stands in for a session without spark.checkpoint.dir.
+    settings = {"spark.sql.warehouse.dir": warehouse}
+    conf = SimpleNamespace(get=lambda name, default=None: settings.get(name, default))
+    session = SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master=master, getConf=lambda: conf))
+    if refused:
+        with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+            checkpoint_root(session)
+    else:
+        assert checkpoint_root(session) == f"{warehouse}/_checkpoints"
