@@ -49,13 +49,12 @@ def stars(a: np.ndarray, b: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]
     """Links between positions 0..n-1 reduced to one link per member to the first position of its component."""
     label = np.arange(n)
     while len(a):
-        low = np.minimum(label[a], label[b])
-        np.minimum.at(label, label[a], low)
-        np.minimum.at(label, label[b], low)
-        label = label[label]
+        a, b = label[a], label[b]
+        np.minimum.at(label, np.maximum(a, b), np.minimum(a, b))
+        # Links may go only once every label is a root: roots alone are moved later, and take their members along.
+        while (label[label] != label).any():
+            label = label[label]
         open_ = label[a] != label[b]
         a, b = a[open_], b[open_]
-    while (label[label] != label).any():
-        label = label[label]
     member = np.flatnonzero(label != np.arange(n))
     return member, label[member]
