@@ -27,16 +27,25 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the lines that ten or more of them share; those of which nothing is left go.
+    """Documents without the lines that ten or more of them share.
 
-    ``n_chars`` follows the new text.
+    Of documents that would lose their whole text, the one with the smallest id
+    stays for each distinct text, unchanged: ten copies of a document make all
+    its lines common, and one of them is worth keeping. ``n_chars`` follows the
+    new text.
     """
-    cleaned = drop_common_lines(docs)
-    left = F.col("line_dedup.text")
-    gone = (F.col("line_dedup.n_dropped") > 0) & ~left.rlike(r"[^\x20\x09-\x0D]")
-    text = F.when(F.col("line_dedup.n_dropped") > 0, left).otherwise(F.col("text"))
+    left, dropped = F.col("line_dedup.text"), F.col("line_dedup.n_dropped") > 0
+    lost = dropped & ~left.rlike(r"[^\x20\x09-\x0D]")
+    text = F.when(dropped & ~lost, left).otherwise(F.col("text"))
     columns = {"text": text, "n_chars": F.char_length(text).cast("long")}
-    return cleaned.where(~gone).select(*[columns[c].alias(c) if c in columns else F.col(c) for c in docs.columns])
+    doc = F.struct(*[columns[c].alias(c) if c in columns else F.col(c) for c in docs.columns])
+    cleaned = drop_common_lines(docs).select(F.monotonically_increasing_id().alias("row"), lost.alias("lost"), doc.alias("doc"))
+    cleaned = staged(cleaned, "cleaned-documents")
+    whole = cleaned.where("lost")
+    smallest = F.min(F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "row"))["row"]
+    first = whole.groupBy(F.xxhash64("doc.text"), F.xxhash64(F.lit(1), "doc.text")).agg(smallest.alias("row")).select("row")
+    kept = whole.join(staged(first, "first-copies"), "row", "left_semi")
+    return cleaned.where("NOT lost").unionByName(kept).select("doc.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

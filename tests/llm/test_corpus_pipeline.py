@@ -33,5 +33,17 @@ def test_stages(spark, sf001):
     assert words(mixed) == mixed.agg(F.sum("taken")).first()[0]
 
 
+def test_one_of_many_copies_keeps_its_text(spark, sf0001):
+    # Texts made up for this test.
+    copied, other = "Tides follow the moon.\nTwice a day.", "Menu\nTides follow the moon."
+    rows = [(i, copied) for i in range(30, 10, -1)] + [(None, copied), (None, "Menu"), (40, other), (41, other)]
+    rows += [(i, f"Menu\nPage {i}") for i in range(50, 60)] + [(60, ""), (61, None)]
+    docs = spark.createDataFrame([(*r, len(r[1] or "")) for r in rows], "doc_id long, text string, n_chars long")
+    got = corpus_pipeline.remove_common_lines(spark, docs, sf0001).collect()
+    kept = [(11, copied), (None, "Menu"), (40, other), *((i, f"Page {i}") for i in range(50, 60)), (60, ""), (61, None)]
+    assert Counter((r.doc_id, r.text) for r in got) == Counter(kept)
+    assert all(r.n_chars == (None if r.text is None else len(r.text)) for r in got)
+
+
 def test_run(spark, sf0001):
     assert corpus_pipeline.run(spark, sf0001).columns == ["doc_id", "text", "lang", "source", "n_chars", "slot", "taken"]
