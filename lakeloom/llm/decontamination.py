@@ -1,8 +1,9 @@
 """Find benchmark passages inside training documents, also where a few words were replaced.
 
 Spaced seeds look at six words of a stretch and ignore the words between
-them. The masks are chosen so that every passage of 13 words with up to two
-replaced words still has a seed that none of the two touches.
+them. The masks are chosen so that every passage of 13 to 25 words with up to a
+fifth of them replaced still has a seed that no replaced word touches. Longer
+passages divide into such pieces, one of which has no larger share replaced.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from lakeloom.llm.staging import staged
 from lakeloom.tables import load
 
 # Positions that each mask reads, from its first word.
-MASKS = ((0, 1, 2, 3, 6, 8), (0, 1, 2, 3, 4, 5), (0, 3, 4, 5, 9, 10))
+MASKS = ((0, 1, 2, 3, 6, 8), (0, 1, 2, 3, 4, 5), (0, 3, 4, 5, 9, 10), (0, 2, 4, 7, 10, 11))
 # Shortest reported overlap, in words, and the share of its words that must be equal.
 MIN_WORDS = 13
 MIN_EQUAL = 0.8

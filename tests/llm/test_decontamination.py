@@ -15,6 +15,14 @@ def test_masks_survive_two_replaced_words_in_thirteen():
         assert any(not {o + m for m in mask} & set(gone) for mask in MASKS for o in range(13 - mask[-1]))
 
 
+def test_masks_survive_a_fifth_of_the_words_replaced():
+    for n in range(13, 26):
+        seeds = [sum(1 << o + m for m in mask) for mask in MASKS for o in range(n - mask[-1])]
+        for gone in itertools.combinations(range(n), n // 5):
+            replaced = sum(1 << g for g in gone)
+            assert not all(seed & replaced for seed in seeds), (n, gone)
+
+
 def test_longest_overlap_matches_brute_force():
     rng = random.Random(1)
     for _ in range(200):
