@@ -12,15 +12,18 @@ from pyspark.sql import DataFrame
 from lakeloom.session import checkpoint_root, new_run_id
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
     """``df`` written once to the cluster's shared checkpoint folder and read from there.
 
     The upstream plan runs once, a lost executor costs a re-read, and a join
     over the written table starts with its own exchange, so adaptive execution
-    can split its skewed partitions or broadcast it by its measured size.
+    can split its skewed partitions or broadcast it by its measured size. With
+    ``by``, rows of different values of that column lie in different folders,
+    so a filter on it reads only its own.
     """
     path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/{name}-{new_run_id()}"
-    df.write.option("compression", "zstd").parquet(path)
+    writer = df.write.option("compression", "zstd")
+    (writer.partitionBy(by) if by else writer).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
