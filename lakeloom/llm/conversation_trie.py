@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 from lakeloom.llm.staging import staged
 
 KEY = ["depth", "k1", "k2"]
-# Conversation ids joined into one string at most before a node's digest is computed.
-IDS_AT_ONCE = 50_000
 
 
 def conversation_prefixes(turns: DataFrame, conv_ids: DataFrame | None, conv_col: str, turn_col: str, role_col: str, text_col: str) -> DataFrame:
@@ -71,12 +69,15 @@ def id_digests(ends: DataFrame) -> DataFrame:
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            table = batch.to_pandas()
-            for (depth, k1, k2), ids in table.groupby(KEY, sort=False)["conv_id"]:
-                for i in range(0, len(ids), IDS_AT_ONCE):
-                    part = ids.iloc[i : i + IDS_AT_ONCE]
-                    row = [[depth], [k1], [k2], [part.iloc[0]], [",".join(map(str, part))]]
-                    yield pa.record_batch([*map(pa.array, row[:1]), *map(pa.array, row[1:])], schema=schema)
+            rows: list[tuple] = []
+            for *key, ids in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if not rows or rows[-1][:3] != tuple(key):
+                    rows.append((*key, ids, [str(ids)]))
+                else:
+                    rows[-1][4].append(str(ids))
+            joined = [*zip(*rows, strict=True)][:4] + [[",".join(ids) for *_, ids in rows]]
+            if rows:
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(joined, pieces_of.types, strict=True)], schema=pieces_of)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, state = None, None
@@ -94,7 +95,7 @@ def id_digests(ends: DataFrame) -> DataFrame:
         if key is not None:
             yield pa.record_batch([pa.array([c], t) for c, t in zip((*key, state.hexdigest()), out.types, strict=True)], schema=out)
 
-    schema = pa.schema([("depth", pa.int32()), ("k1", pa.int64()), ("k2", pa.int64()), ("first", pa.int64()), ("ids", pa.string())])
+    pieces_of = pa.schema([("depth", pa.int32()), ("k1", pa.int64()), ("k2", pa.int64()), ("first", pa.int64()), ("ids", pa.string())])
     out = pa.schema([("depth", pa.int32()), ("k1", pa.int64()), ("k2", pa.int64()), ("ends_sha256", pa.string())])
     by_id = ends.repartitionByRange(*KEY, "conv_id").sortWithinPartitions(*KEY, "conv_id")
     pieces = staged(by_id.mapInArrow(join, "depth int, k1 long, k2 long, first long, ids string"), "conversation-ids")
@@ -136,7 +137,7 @@ def prefix_trie(
     turn_col: str = "turn",
     role_col: str = "role",
     text_col: str = "text",
-    height: int = 32,
+    height: int = 64,
 ) -> DataFrame:
     """One row per distinct sequence of first turns of any conversation, from the empty one (the root) on.
 

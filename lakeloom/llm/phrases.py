@@ -11,9 +11,9 @@ of taking one whole pass each, and phrases with a rare part are never counted.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -35,7 +35,10 @@ KIND[list(b".,;:!?\n\x0b\x0c\r")] = END
 TEXT_AT_ONCE = 6 << 20
 ROWS_AT_ONCE = 1 << 16
 NEVER = 1 << 30
-COUNTS = "lang string, phrase string, words int, hash long, n long"
+PHRASE = ["lang", "phrase", "words"]
+COUNTS = "lang string, phrase string, words int, active int, n long"
+# Counts below this are left out when phrases are activated early; they enter once the phrase has met every shard.
+EARLY = 3
 # Parts in which the best phrases of one language are first ranked.
 RANK_PARTS = 64
 
@@ -47,6 +50,25 @@ def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return out * np.uint64(0xC2B2AE3D27D4EB4F)
 
 
+def _language_hashes(langs: pa.Array) -> np.ndarray:
+    return np.fromiter((xxhash.xxh64_intdigest(x or "", 1) for x in langs.to_pylist()), np.uint64, len(langs))
+
+
+def _phrase_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of (lang, phrase, words), the same as those by which scans look phrases up."""
+    for batch in batches:
+        size = batch.column(2).to_numpy()
+        for length in np.unique(size):
+            own = batch.filter(pa.array(size == length))
+            lang = _language_hashes(own.column(0))
+            words = pc.split_pattern(own.column(1), " ").flatten().to_pylist()
+            each = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).reshape(-1, length)
+            parts = [_mixed(lang, each[:, k]) for k in range(length)]
+            while len(parts) > 1:
+                parts = [_mixed(a, b) for a, b in pairwise(parts)]
+            yield pa.record_batch([pa.array(parts[0].view(np.int64))], names=["hash"])
+
+
 def _words(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
     """(words, text number, piece number) of all words of ``texts``, A-Z lower-cased."""
     data = np.frombuffer(b"\n".join(texts).lower(), np.uint8)
@@ -78,7 +100,7 @@ def _count(
     names = pa.array(langs, pa.string()).dictionary_encode()
     lang = names.indices.to_numpy().astype(np.int64)[owner]
     word_hash = np.fromiter(map(xxhash.xxh64_intdigest, vocabulary.to_pylist()), np.uint64, len(vocabulary))
-    lang_hash = np.fromiter((xxhash.xxh64_intdigest(x or "", 1) for x in names.dictionary.to_pylist()), np.uint64, len(names.dictionary))
+    lang_hash = _language_hashes(names.dictionary)
 
     def dated(hashes: np.ndarray) -> np.ndarray:
         since = np.full(len(hashes), NEVER)
@@ -114,8 +136,12 @@ def _count(
             parts = [vocabulary.take(pa.array(code[at[some] + k])) for k in range(length)]
             phrase = pc.binary_join_element_wise(*parts, b" ") if length > 1 else parts[0]
             columns = [names.dictionary.take(pa.array(lang[at[some]])), phrase.cast(pa.string()), pa.array(np.full(len(some), length, np.int32))]
-            columns += [pa.array(hashes[some].view(np.int64)), pa.array(n[some])]
-            yield pa.record_batch(columns, names=["lang", "phrase", "words", "hash", "n"])
+            columns += [pa.array(active[some].astype(np.int32)), pa.array(n[some])]
+            yield pa.record_batch(columns, names=[*PHRASE, "active", "n"])
+
+
+def _united(bits: bytes, more: bytes) -> bytes:
+    return (np.frombuffer(bits, np.uint8) | np.frombuffer(more, np.uint8)).tobytes() if more else bits
 
 
 def count_phrases(docs: DataFrame, lang_col: str, text_col: str, longest: int, least: int, shards: int) -> tuple[DataFrame, DataFrame]:
@@ -125,7 +151,7 @@ def count_phrases(docs: DataFrame, lang_col: str, text_col: str, longest: int, l
     texts = docs.select(lang, F.col(text_col).cast("string").cast("binary").alias("text"), shard).where("octet_length(text) > 0")
     texts = staged(texts, "phrase-shards", by="shard")
     reached: list[tuple[int, bytes]] = []
-    grown, stop, found = {0}, 0, None
+    grown, stop, found, complete = {0}, 0, None, None
 
     def scan(stop: int, reached: list[tuple[int, bytes]]) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,28 +169,25 @@ def count_phrases(docs: DataFrame, lang_col: str, text_col: str, longest: int, l
 
         return staged(texts.where(F.col("shard") == stop % shards).select("lang", "text").mapInArrow(run, COUNTS), "phrase-counts")
 
+    total = F.sum("n").alias("a")
     while any(stop - shards < after <= stop for after in grown):
         counts = scan(stop, list(reached))
         found = counts if found is None else found.unionByName(counts)
         stop += 1
-        if longest == 1 or counts.where(F.col("words") < longest).isEmpty():
-            continue
-        totals = found.where(F.col("words") < longest).groupBy("hash").agg(F.sum("n").alias("n"))
-        bits = bitmap(totals.where(F.col("n") >= least).select("hash"))
-        if bits != (reached[-1][1] if reached else bytes(len(bits))):
+        met = stop - shards  # phrases active since then have met every shard
+        early = found.where((F.col("words") < longest) & (F.col("active") > met) & (F.col("n") >= EARLY))
+        often = early.groupBy(*PHRASE).agg(total).where(F.col("a") >= least)
+        if met in grown:
+            whole = staged(found.where(F.col("active") == met).groupBy(*PHRASE).agg(total).where(F.col("a") >= least), "frequent-phrases")
+            complete = whole if complete is None else complete.unionByName(whole)
+            often = often.unionByName(whole.where(F.col("words") < longest))
+        before = reached[-1][1] if reached else b""
+        bits = _united(bitmap(often.select(*PHRASE).mapInArrow(_phrase_hashes, "hash long")), before)
+        if bits.strip(b"\0") and bits != before:
             reached.append((stop, bits))
             grown.add(stop)
-
-    often = found.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    often_bits = bitmap(often.select("hash"))
-
-    @F.pandas_udf("boolean")
-    def may_be_often(hashes: pd.Series) -> pd.Series:
-        return pd.Series(marked(np.frombuffer(often_bits, np.uint8), hashes.to_numpy()))
-
-    kept = found.where(may_be_often("hash")).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
     sizes = found.where("words = 1").groupBy("lang").agg(F.sum("n").alias("n"))
-    return staged(kept, "frequent-phrases"), staged(sizes, "language-sizes")
+    return complete, staged(sizes, "language-sizes")
 
 
 def collocations(
