@@ -10,6 +10,7 @@ of taking one whole pass each, and phrases with a rare part are never counted.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -32,7 +33,7 @@ KIND = np.full(256, WORD, np.uint8)
 KIND[list(b" \t")] = SPACE
 KIND[list(b".,;:!?\n\x0b\x0c\r")] = END
 # Bytes of text counted together before their phrases leave a task.
-TEXT_AT_ONCE = 6 << 20
+TEXT_AT_ONCE = 8 << 20
 ROWS_AT_ONCE = 1 << 16
 NEVER = 1 << 30
 PHRASE = ["lang", "phrase", "words"]
@@ -40,7 +41,7 @@ COUNTS = "lang string, phrase string, words int, active int, n long"
 # Counts below this are left out when phrases are activated early; they enter once the phrase has met every shard.
 EARLY = 3
 # Parts in which the best phrases of one language are first ranked.
-RANK_PARTS = 64
+RANK_PARTS = 16
 
 
 def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -50,17 +51,13 @@ def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return out * np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-def _language_hashes(langs: pa.Array) -> np.ndarray:
-    return np.fromiter((xxhash.xxh64_intdigest(x or "", 1) for x in langs.to_pylist()), np.uint64, len(langs))
-
-
 def _phrase_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hashes of (lang, phrase, words), the same as those by which scans look phrases up."""
     for batch in batches:
         size = batch.column(2).to_numpy()
         for length in np.unique(size):
             own = batch.filter(pa.array(size == length))
-            lang = _language_hashes(own.column(0))
+            lang = np.fromiter((xxhash.xxh64_intdigest(x, 1) for x in own.column(0).to_pylist()), np.uint64, own.num_rows)
             words = pc.split_pattern(own.column(1), " ").flatten().to_pylist()
             each = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).reshape(-1, length)
             parts = [_mixed(lang, each[:, k]) for k in range(length)]
@@ -69,75 +66,67 @@ def _phrase_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.record_batch([pa.array(parts[0].view(np.int64))], names=["hash"])
 
 
-def _words(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
-    """(words, text number, piece number) of all words of ``texts``, A-Z lower-cased."""
+def _words(texts: list[bytes]) -> tuple[pa.BinaryArray, np.ndarray, np.ndarray]:
+    """(vocabulary, word number, piece number): the words of ``texts`` in order, A-Z lower-cased."""
     data = np.frombuffer(b"\n".join(texts).lower(), np.uint8)
     kind = KIND[data]
     inside = kind == WORD
-    edge = np.flatnonzero(np.diff(inside.astype(np.int8), prepend=0, append=0))
+    edge = np.flatnonzero(np.diff(inside.view(np.int8), prepend=0, append=0))
     start, stop = edge[::2], edge[1::2]
     ends = np.r_[0, np.cumsum(stop - start)].astype(np.int32)
     letters = pa.py_buffer(data[inside].tobytes())
-    words = pa.BinaryArray.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(ends.tobytes()), letters])
-    piece = np.cumsum(kind == END, dtype=np.int32)[start]
-    first = np.cumsum([0] + [len(t) + 1 for t in texts[:-1]])
-    return words.dictionary_encode(), np.searchsorted(first, start, "right") - 1, piece
+    words = pa.BinaryArray.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(ends.tobytes()), letters]).dictionary_encode()
+    return words.dictionary, words.indices.to_numpy().astype(np.int64), np.cumsum(kind == END, dtype=np.int32)[start]
+
 
+def _dated(hashes: np.ndarray, reached: list[tuple[int, bytes]]) -> np.ndarray:
+    """The scan after which each phrase was first found at the threshold, else NEVER."""
+    since, left = np.full(len(hashes), NEVER, np.int32), np.arange(len(hashes))
+    for after, bits in reversed(reached):
+        left = left[marked(np.frombuffer(bits, np.uint8), hashes[left].view(np.int64))]
+        since[left] = after
+    return since
 
-def _count(
-    texts: list[bytes], langs: list[str], stop: int, shards: int, longest: int, reached: list[tuple[int, bytes]]
-) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases of some texts that are active in scan ``stop``.
 
-    ``reached`` holds, per earlier scan after which it grew, the bitmap of
-    phrases at the threshold. The first one that has a phrase dates it, also
-    if by a collision; so a phrase always counts for exactly ``shards`` scans.
+def _count(texts: list[bytes], lang: str, stop: int, shards: int, longest: int, reached: list[tuple[int, bytes]]) -> Iterator[pa.RecordBatch]:
+    """Counts of the phrases in some texts of one language that are active in scan ``stop``.
+
+    ``reached`` holds, per scan after which it grew, the bitmap of all phrases
+    at the threshold by then. The first one that has a phrase dates it, also
+    if by a collision; so a phrase always counts in exactly ``shards`` scans.
     """
-    words, owner, piece = _words(texts)
-    if not len(words):
+    vocabulary, code, piece = _words(texts)
+    size = len(vocabulary)
+    if not size:
         return
-    vocabulary, code = words.dictionary, words.indices.to_numpy().astype(np.int64)
-    names = pa.array(langs, pa.string()).dictionary_encode()
-    lang = names.indices.to_numpy().astype(np.int64)[owner]
-    word_hash = np.fromiter(map(xxhash.xxh64_intdigest, vocabulary.to_pylist()), np.uint64, len(vocabulary))
-    lang_hash = _language_hashes(names.dictionary)
-
-    def dated(hashes: np.ndarray) -> np.ndarray:
-        since = np.full(len(hashes), NEVER)
-        for after, bits in reversed(reached):
-            since[marked(np.frombuffer(bits, np.uint8), hashes.view(np.int64))] = after
-        return since
-
-    # ids: per place, the number of the phrase that starts there (-1: none); the rest is per phrase.
-    place = np.arange(len(code))
-    key, active = lang * len(vocabulary) + code, np.zeros(1, np.int64)
-    for length in range(1, longest + 1):
-        if length > 1:
-            ahead = np.flatnonzero((ids[:-1] >= 0) & (ids[1:] >= 0) & (piece[:-1] == piece[1:]))
-            left, right = ids[ahead], ids[ahead + 1]
-            live = (since[left] < NEVER) & (since[right] < NEVER)
-            place, key = ahead[live], left[live] * len(hashes) + right[live]
-        if not len(key):
-            return
-        _, first, own, n = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
-        at = place[first]
-        if length == 1:
-            hashes = _mixed(lang_hash[lang[at]], word_hash[code[at]])
-            active = np.zeros(len(at), np.int64)
-        else:
-            active = np.maximum(since[ids[at]], since[ids[at + 1]])
-            hashes = _mixed(hashes[ids[at]], hashes[ids[at + 1]])
-        ids = np.full(len(code), -1)
-        ids[place] = own
-        since = dated(hashes) if length < longest else None
+    own = np.fromiter(map(xxhash.xxh64_intdigest, vocabulary.to_pylist()), np.uint64, size)
+    hashes = _mixed(np.full(size, xxhash.xxh64_intdigest(lang, 1), np.uint64), own)
+    since = _dated(hashes, reached)
+    if stop < shards:
+        yield from _rows(vocabulary, [np.arange(size)], np.zeros(size, np.int32), np.bincount(code, minlength=size), lang)
+    # Per place where a phrase of the length at hand starts: the place, the phrase's number, hash and date.
+    place, number, hashes, since = np.arange(len(code)), code, hashes[code], since[code]
+    for length in range(2, longest + 1):
+        left = np.flatnonzero((since[:-1] < NEVER) & (since[1:] < NEVER) & (place[1:] == place[:-1] + 1))
+        left = left[piece[place[left]] == piece[place[left] + 1]]
+        before = number[left] if length == 2 else np.unique(number[left], return_inverse=True)[1]
+        active, hashes, place = np.maximum(since[left], since[left + 1]), _mixed(hashes[left], hashes[left + 1]), place[left]
+        number = before * size + code[place + length - 1]
         counted = np.flatnonzero((active <= stop) & (active > stop - shards))
-        for i in range(0, len(counted), ROWS_AT_ONCE):
-            some = counted[i : i + ROWS_AT_ONCE]
-            parts = [vocabulary.take(pa.array(code[at[some] + k])) for k in range(length)]
-            phrase = pc.binary_join_element_wise(*parts, b" ") if length > 1 else parts[0]
-            columns = [names.dictionary.take(pa.array(lang[at[some]])), phrase.cast(pa.string()), pa.array(np.full(len(some), length, np.int32))]
-            columns += [pa.array(active[some].astype(np.int32)), pa.array(n[some])]
-            yield pa.record_batch(columns, names=[*PHRASE, "active", "n"])
+        _, first, n = np.unique(number[counted], return_index=True, return_counts=True)
+        at = counted[first]
+        yield from _rows(vocabulary, [code[place[at] + k] for k in range(length)], active[at], n, lang)
+        since = _dated(hashes, reached) if length < longest else since
+
+
+def _rows(vocabulary: pa.BinaryArray, words: list[np.ndarray], active: np.ndarray, n: np.ndarray, lang: str) -> Iterator[pa.RecordBatch]:
+    for i in range(0, len(n), ROWS_AT_ONCE):
+        some = slice(i, i + ROWS_AT_ONCE)
+        parts = [vocabulary.take(pa.array(w[some])) for w in words]
+        phrase = pc.binary_join_element_wise(*parts, b" ") if len(parts) > 1 else parts[0]
+        rows = len(phrase)
+        columns = [pa.repeat(lang, rows), phrase.cast(pa.string()), pa.repeat(pa.scalar(len(parts), pa.int32()), rows)]
+        yield pa.record_batch([*columns, pa.array(active[some].astype(np.int32)), pa.array(n[some])], names=[*PHRASE, "active", "n"])
 
 
 def _united(bits: bytes, more: bytes) -> bytes:
@@ -151,21 +140,21 @@ def count_phrases(docs: DataFrame, lang_col: str, text_col: str, longest: int, l
     texts = docs.select(lang, F.col(text_col).cast("string").cast("binary").alias("text"), shard).where("octet_length(text) > 0")
     texts = staged(texts, "phrase-shards", by="shard")
     reached: list[tuple[int, bytes]] = []
-    grown, stop, found, complete = {0}, 0, None, None
+    grown, stop, found, complete, early = {0}, 0, None, None, None
 
     def scan(stop: int, reached: list[tuple[int, bytes]]) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            texts, langs, size = [], [], 0
+            texts, size = defaultdict(list), 0
             for batch in batches:
                 for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                    texts.append(text.as_py())
-                    langs.append(lang)
-                    size += len(texts[-1])
+                    texts[lang].append(text.as_py())
+                    size += len(texts[lang][-1])
                     if size >= TEXT_AT_ONCE:
-                        yield from _count(texts, langs, stop, shards, longest, reached)
-                        texts, langs, size = [], [], 0
-            if texts:
-                yield from _count(texts, langs, stop, shards, longest, reached)
+                        for own in texts:
+                            yield from _count(texts[own], own, stop, shards, longest, reached)
+                        texts, size = defaultdict(list), 0
+            for own in texts:
+                yield from _count(texts[own], own, stop, shards, longest, reached)
 
         return staged(texts.where(F.col("shard") == stop % shards).select("lang", "text").mapInArrow(run, COUNTS), "phrase-counts")
 
@@ -175,7 +164,9 @@ def count_phrases(docs: DataFrame, lang_col: str, text_col: str, longest: int, l
         found = counts if found is None else found.unionByName(counts)
         stop += 1
         met = stop - shards  # phrases active since then have met every shard
-        early = found.where((F.col("words") < longest) & (F.col("active") > met) & (F.col("n") >= EARLY))
+        new = counts.where((F.col("words") < longest) & (F.col("n") >= EARLY)).groupBy(*PHRASE).agg(F.sum("n").alias("n"))
+        new = staged(new, "early-counts")
+        early = new if early is None else early.unionByName(new)
         often = early.groupBy(*PHRASE).agg(total).where(F.col("a") >= least)
         if met in grown:
             whole = staged(found.where(F.col("active") == met).groupBy(*PHRASE).agg(total).where(F.col("a") >= least), "frequent-phrases")
