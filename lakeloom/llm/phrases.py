@@ -79,6 +79,16 @@ def _words(texts: list[bytes]) -> tuple[pa.BinaryArray, np.ndarray, np.ndarray]:
     return words.dictionary, words.indices.to_numpy().astype(np.int64), np.cumsum(kind == END, dtype=np.int32)[start]
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first, counts, numbers): a place and the count of each distinct value, and the number of every value."""
+    order = np.argsort(values)
+    new = np.flatnonzero(np.diff(values[order], prepend=values[order[:1]] - 1))
+    counts = np.diff(new, append=len(values))
+    numbers = np.empty(len(values), np.int64)
+    numbers[order] = np.repeat(np.arange(len(new)), counts)
+    return order[new], counts, numbers
+
+
 def _dated(hashes: np.ndarray, reached: list[tuple[int, bytes]]) -> np.ndarray:
     """The scan after which each phrase was first found at the threshold, else NEVER."""
     since, left = np.full(len(hashes), NEVER, np.int32), np.arange(len(hashes))
@@ -109,11 +119,11 @@ def _count(texts: list[bytes], lang: str, stop: int, shards: int, longest: int,
     for length in range(2, longest + 1):
         left = np.flatnonzero((since[:-1] < NEVER) & (since[1:] < NEVER) & (place[1:] == place[:-1] + 1))
         left = left[piece[place[left]] == piece[place[left] + 1]]
-        before = number[left] if length == 2 else np.unique(number[left], return_inverse=True)[1]
+        before = number[left] if length == 2 else _distinct(number[left])[2]
         active, hashes, place = np.maximum(since[left], since[left + 1]), _mixed(hashes[left], hashes[left + 1]), place[left]
         number = before * size + code[place + length - 1]
         counted = np.flatnonzero((active <= stop) & (active > stop - shards))
-        _, first, n = np.unique(number[counted], return_index=True, return_counts=True)
+        first, n, _ = _distinct(number[counted])
         at = counted[first]
         yield from _rows(vocabulary, [code[place[at] + k] for k in range(length)], active[at], n, lang)
         since = _dated(hashes, reached) if length < longest else since
