@@ -17,7 +17,9 @@ size is below the broadcast threshold and otherwise shuffles both sides.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.functions.dates import parse_date_strict
@@ -50,22 +52,26 @@ RAW_PRICE_NAMES = {
 # ------------------------------------------------------------------- bronze
 
 
-def ingest_price_files(bars: DataFrame) -> DataFrame:
+def ticker_of_file(col: str) -> Column:
+    """The ticker that a price file is named for."""
+    stem = F.regexp_replace(F.col(col), r"\.csv$", "")
+    return F.upper(strip_space(percent_decode(stem)))
+
+
+def ingest_price_files(bars: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Bronze prices: one row per raw row, with the ticker taken from the source file name.
 
     The ticker is the file stem before '.csv', percent-decoded (a literal '+'
     stays), trimmed and upper-cased. All-digit stems stay text. Nothing is
     dropped or altered. A column that the files lack is missing here too, for
-    the bronze gate to report.
+    the bronze gate to report. Columns named in ``keep`` pass through.
     """
-    stem = F.regexp_replace(F.col("file_name"), r"\.csv$", "")
-    ticker = F.upper(strip_space(percent_decode(stem)))
     df = bars
     for raw, ours in RAW_PRICE_NAMES.items():
         if raw in df.columns and ours not in df.columns:
             df = df.withColumnRenamed(raw, ours)
     types = {"date": "string"} | dict.fromkeys(["open", "high", "low", "close", "adj_close"], "double") | {"volume": "string"}
-    return df.select(ticker.alias("ticker"), *[F.col(c).cast(t).alias(c) for c, t in types.items() if c in df.columns])
+    return df.select(ticker_of_file("file_name").alias("ticker"), *[F.col(c).cast(t).alias(c) for c, t in types.items() if c in df.columns], *keep)
 
 
 # ------------------------------------------------------------------- silver

@@ -16,6 +16,7 @@ directory left behind by an earlier session.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,16 @@ from pyspark.sql import functions as F
 from lakeloom.session import new_run_id, table_root
 
 
+# Folders of partitions that are replaced one by one, and how many are named in one statement.
+_FOLDER = "partition_folder"
+_PARTITIONS_AT_ONCE = 500
+
+
+def _literal(text: str) -> str:
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
@@ -84,6 +95,46 @@ def repoint_table(spark: SparkSession, name: str, path: str, schema, fmt: str =
     spark.catalog.refreshTable(name)
 
 
+def write_partition_files(df: DataFrame, name: str, by: str, root: str | None = None) -> tuple[str, DataFrame]:
+    """Write rows that are to replace whole partitions of table ``name``; returns their folder and the rows read back.
+
+    Nothing of the table changes before ``replace_partitions``, so the rows
+    can be checked in between. ``by`` is a text column without nulls.
+    """
+    path = snapshot_path(df.sparkSession, name, root)
+    # Hexadecimal folder names are safe for any text.
+    named = df.withColumn(_FOLDER, F.concat(F.lit("k"), F.hex(by)))
+    named.hint("rebalance", _FOLDER).write.mode("errorifexists").partitionBy(_FOLDER).parquet(path)
+    return path, df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def replace_partitions(spark: SparkSession, name: str, by: str, path: str, rows: DataFrame, keys: Sequence[str] = ()) -> None:
+    """Point the partitions of table ``name`` that ``path`` holds at their new files; all others stay as they are.
+
+    The table is made if absent. Partitions of ``keys`` without new rows leave
+    the table. Old files stay for rollback. Repeating the call changes nothing.
+    """
+    database = name.rpartition(".")[0]
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
+    if not spark.catalog.tableExists(name):
+        columns = [f for f in rows.schema.fields if f.name != by] + [rows.schema[by]]
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns)
+        spark.sql(f"CREATE TABLE {_quote(name)} ({ddl}) USING parquet PARTITIONED BY (`{by}`) LOCATION '{path}/none'")
+    folders = spark.read.schema(f"`{by}` string, {_FOLDER} string").parquet(path).select(_FOLDER).distinct().collect()
+    new = {bytes.fromhex(r[0][1:]).decode(): f"{path}/{_FOLDER}={r[0]}" for r in folders}
+    known = {unquote(r[0].partition("=")[2]) for r in spark.sql(f"SHOW PARTITIONS {_quote(name)}").collect()}
+    part = lambda key: f"PARTITION (`{by}` = {_literal(key)})"
+    added = [f"{part(key)} LOCATION '{folder}'" for key, folder in new.items() if key not in known]
+    for i in range(0, len(added), _PARTITIONS_AT_ONCE):
+        spark.sql(f"ALTER TABLE {_quote(name)} ADD IF NOT EXISTS {' '.join(added[i : i + _PARTITIONS_AT_ONCE])}")
+    for key in new.keys() & known:
+        spark.sql(f"ALTER TABLE {_quote(name)} {part(key)} SET LOCATION '{new[key]}'")
+    for key in known.intersection(keys) - new.keys():
+        spark.sql(f"ALTER TABLE {_quote(name)} DROP IF EXISTS {part(key)}")
+    spark.catalog.refreshTable(name)
+
+
 def save_table(df: DataFrame, name: str, partition_by: Sequence[str] = (), root: str | None = None) -> DataFrame:
     """Replace table ``name`` with ``df`` and return the table as read back."""
     publish_snapshot(df, name, partition_by, root)

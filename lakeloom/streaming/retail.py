@@ -40,15 +40,11 @@ def start_line_stream(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ) -> StreamingQuery:
     """Append the typed lines of every arriving file to the folder ``lines``."""
     reader = spark.readStream.schema(RETAIL_LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        # Only files of the folder whose names match, e.g. one table's file among others.
-        reader = reader.option("pathGlobFilter", file_glob)
     typed = prepare_transactions(reader.parquet(source)).select(*_LINE_COLUMNS)
     return _start(typed.writeStream.format("parquet").outputMode("append").option("path", lines), checkpoint, available_now)
 
