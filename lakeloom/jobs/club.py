@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.operators import tables as T
+from lakeloom.operators.relational import pivot_counts
 from lakeloom.plans import club as C
 from lakeloom.sources.catalog import count_back, save_table, save_table_partitioned
 from lakeloom.tables import load, table_path
@@ -202,6 +203,13 @@ def check_foreign_keys(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def facility_month_grid(spark: SparkSession, d: str) -> DataFrame:
+    """Bookings per month, with a column for every facility in the facilities table."""
+    facilities = [r.facid for r in _facilities(spark, d).select("facid").distinct().sort("facid").collect()]
+    month = (F.year("starttime") * 100 + F.month("starttime")).alias("year_month")
+    return pivot_counts(_bookings(spark, d), [month], "facid", facilities, "facility_", "bookings")
+
+
 def club_load_tables(spark: SparkSession, d: str) -> DataFrame:
     """Read the three tables under declared schemas, save them as catalog tables and count them back."""
     pairs = [
@@ -433,3 +441,10 @@ SELECT m.memid, concat_ws(', ', m.surname, m.firstname) AS name, concat_ws(' ',
 FROM club_members m LEFT JOIN club_members r ON m.recommendedby = r.memid
 ORDER BY m.surname NULLS LAST, m.firstname NULLS LAST, m.memid
 """
+
+# Columns for the nine facilities that the table holds today; the query finds them in the data.
+FACILITY_MONTH_GRID_SQL = (
+    "SELECT year(starttime) * 100 + month(starttime) AS year_month, count(*) AS bookings, "
+    + ", ".join(f"count(*) FILTER (WHERE facid = {i}) AS facility_{i}" for i in range(9))
+    + " FROM club_bookings GROUP BY 1"
+)

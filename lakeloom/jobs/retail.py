@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeloom.plans import retail as R
-from lakeloom.sources.catalog import save_table
+from lakeloom.session import new_run_id
+from lakeloom.sources.catalog import replace_partitions, save_table, write_partition_files
 from lakeloom.tables import load
 
 
@@ -110,6 +111,17 @@ def winback_recommendations(spark: SparkSession, d: str) -> DataFrame:
     return R.recommend_products(tx, lost)
 
 
+def customers_per_period(spark: SparkSession, d: str) -> DataFrame:
+    """Approximate distinct customers per month, quarter and year.
+
+    Monthly summaries are stored one partition each, so a new month adds its own and the rest stays.
+    """
+    table = f"retail.customer_sketches_{new_run_id()}"
+    path, sketches = write_partition_files(R.customer_sketches(_tx(spark, d)), table, "month")
+    replace_partitions(spark, table, "month", path, sketches)
+    return R.customers_per_period(spark.table(table))
+
+
 def top_products_by_quantity(spark: SparkSession, d: str) -> DataFrame:
     return R.top_products_by_quantity(_raw(spark, d))
 

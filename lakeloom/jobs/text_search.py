@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeloom.plans import text_search as G
 from lakeloom.session import materialize
+from lakeloom.sources.catalog import save_table
 from lakeloom.sources.files import write_lines
+from lakeloom.sources.text_tree import search_tree
 from lakeloom.tables import load
 
 LICENSE_REGEX = "[Ll]icen[cs]e"
@@ -24,6 +26,19 @@ def grep_documents(spark: SparkSession, d: str) -> DataFrame:
     return matches
 
 
+def search_text_files(spark: SparkSession, root: str, regex: str) -> DataFrame:
+    """Matching lines of all text files below ``root``, with file and line number.
+
+    The lines are also published as a UTF-8 text table, and the files that
+    could not be read as ``search.unreadable_files``.
+    """
+    matches, unreadable = search_tree(spark, root, regex)
+    save_table(unreadable, "search.unreadable_files")
+    matches = materialize(matches)
+    write_lines(matches, "line", "search.tree_matches")
+    return matches
+
+
 def audit_patterns(spark: SparkSession, d: str) -> DataFrame:
     return G.audit_patterns(_lines(spark, d))
 

@@ -197,3 +197,13 @@ def from_rows(spark, rows: Sequence[tuple], schema: str) -> DataFrame:
 def head_rows(df: DataFrame, n: int) -> DataFrame:
     """Any n rows, as a preview (no order is implied)."""
     return df.limit(n)
+
+
+def pivot_counts(df: DataFrame, groups: Sequence[Column], by: str, values: Sequence, prefix: str, total: str) -> DataFrame:
+    """Rows per group, and a further column per value of ``by`` with its rows in the group, 0 where none.
+
+    ``values`` come from the data, for example from the table that ``by``
+    refers to; columns follow their order. One pass, whatever their number.
+    """
+    counts = [F.count_if(F.col(by) == F.lit(v)).alias(f"{prefix}{v}") for v in values]
+    return df.groupBy(*groups).agg(F.count("*").alias(total), *counts)

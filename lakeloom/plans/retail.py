@@ -411,3 +411,22 @@ def monthly_report(tx: DataFrame) -> DataFrame:
     # Grouping, unlike a join, also brings the rows without a month together.
     columns = [c for c in figures.columns if c != "year_month"]
     return figures.groupBy("year_month").agg(*[F.max(c).alias(c) for c in columns])
+
+
+def customer_sketches(lines: DataFrame) -> DataFrame:
+    """One row per calendar month (yyyy-MM) with a sketch of the distinct customers in its lines.
+
+    Sketches have a fixed size and can be united, so longer periods never need
+    the lines again. The standard error of an estimate is below one percent.
+    """
+    month = F.date_format("invoice_date", "yyyy-MM").alias("month")
+    return lines.groupBy(month).agg(F.hll_sketch_agg("customer_id", 14).alias("customers"))
+
+
+def customers_per_period(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct customers per month, quarter and year, from monthly sketches alone."""
+    first = F.to_date("month", "yyyy-MM")
+    period = lambda name: F.struct(F.lit(name).alias("period"), F.trunc(first, name).alias("period_start"))
+    each = sketches.select(F.explode(F.array(*map(period, ("month", "quarter", "year")))).alias("in"), "customers")
+    united = each.groupBy("in").agg(F.hll_union_agg("customers").alias("customers"))
+    return united.select("in.*", F.coalesce(F.hll_sketch_estimate("customers"), F.lit(0)).cast("double").alias("customers"))
