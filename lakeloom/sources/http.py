@@ -10,13 +10,18 @@ no network access or credential is built in.
 from __future__ import annotations
 
 import datetime as _dt
+import time
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lakeloom.session import materialize
+from lakeloom.sources.catalog import append_table
 
 FETCHED_SCHEMA = "symbol string, fetched_at timestamp_ntz, body string, error string"
 
@@ -33,16 +38,19 @@ def url_fetcher(url_template: str, timeout: float = 30.0) -> Callable[[str], str
 
 
 def fetch_daily_quotes(symbols: DataFrame, fetch: Callable[[str], str], parallel_per_task: int = 4,
-                       symbol_col: str = "symbol", tasks: int | None = None) -> DataFrame:
+                       symbol_col: str = "symbol", tasks: int | None = None, per_second: float | None = None) -> DataFrame:
     """One row per symbol with its raw response body; a failed request keeps its error text.
 
     ``tasks`` spreads the symbols over that many tasks (a small symbol list
     is often a single partition); each task runs ``parallel_per_task``
-    requests at a time, which bounds the load put on the service.
+    requests at a time, which bounds the load put on the service. With
+    ``per_second`` and ``tasks``, all tasks together start no more requests a second.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def one(sym):
+            if per_second and tasks:
+                time.sleep(tasks * parallel_per_task / per_second)
             when = _dt.datetime.now(_dt.UTC).replace(tzinfo=None)
             try:
                 return sym, when, fetch(sym), None
@@ -58,3 +66,37 @@ def fetch_daily_quotes(symbols: DataFrame, fetch: Callable[[str], str], parallel
     if tasks:
         todo = todo.repartition(tasks)
     return todo.mapInPandas(run, FETCHED_SCHEMA)
+
+
+def fetch_until_answered(symbols: DataFrame, fetch: Callable[[str], str], usable: Callable[[str], Column], ledger: str,
+                         most_requests: int = 4, first_wait: float = 1.0, **fetching) -> DataFrame:
+    """(symbol, requests, succeeded, body): every symbol requested until its answer is usable, or ``most_requests`` times.
+
+    All symbols are asked in rounds, with a wait between rounds that doubles.
+    Table ``ledger`` keeps every request and its outcome once its round is
+    done, so a job that was stopped goes on where it was and asks no symbol
+    again that succeeded. ``usable`` tells from the column of bodies which
+    answers count; a refusal has a null body and never does.
+    """
+    spark = symbols.sparkSession
+    wanted = materialize(symbols.select("symbol").where("symbol IS NOT NULL").distinct())
+
+    def state() -> DataFrame:
+        last = F.max_by(F.struct("succeeded", "body"), "request")
+        done = spark.table(ledger).groupBy("symbol").agg(F.max("request").alias("requests"), last.alias("last"))
+        return wanted.join(done, "symbol", "left").select("symbol", F.coalesce("requests", F.lit(0)).alias("requests"), "last.*")
+
+    if not spark.catalog.tableExists(ledger):
+        append_table(spark.createDataFrame([], "symbol string, request int, succeeded boolean, body string"), ledger)
+    wait = 0.0
+    while True:
+        due = state().where((F.col("requests") < most_requests) & ~F.coalesce("succeeded", F.lit(False)))
+        due = materialize(due.select("symbol", (F.col("requests") + 1).alias("request")))
+        if due.isEmpty():
+            return state()
+        if not due.where("request > 1").isEmpty():
+            wait = wait * 2 or first_wait
+            time.sleep(wait)
+        answers = materialize(fetch_daily_quotes(due.select("symbol"), fetch, **fetching).select("symbol", "body"))
+        outcome = answers.join(due, "symbol").select("symbol", "request", F.coalesce(usable("body"), F.lit(False)).alias("succeeded"), "body")
+        append_table(outcome, ledger)
