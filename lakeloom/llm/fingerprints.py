@@ -69,5 +69,5 @@ def simhash(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFram
             prints = majority_bits(np.concatenate(hashes), np.array(sizes)) if sizes else np.zeros(0, np.uint64)
             yield pa.record_batch([batch.column(0), pa.array(prints.view(np.int64))], names=["id", "fp"])
 
-    source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    return source.mapInArrow(run, "id long, fp long")
+    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    return source.mapInArrow(run, f"id {source.schema['id'].dataType.simpleString()}, fp long")

@@ -169,13 +169,19 @@ def near_duplicates(
     text, as 16 hexadecimal digits; component_id is the smallest id reachable
     over links of at most ``max_bits`` differing bits, the document's own
     included. Null, empty and blank texts have fingerprint zero and link like any other.
-    Repeated rows are kept. An empty table gives no rows; other columns are
-    ignored. Copies share a fingerprint and are searched once.
+    Ids may have any type with an order. Rows without an id link like any
+    other; a group of such rows alone has a null component_id. Repeated rows
+    are kept. An empty table gives no rows; other columns are ignored. Copies
+    share a fingerprint and are searched once.
     """
     own = staged(simhash(docs, id_col, text_col, width), "fingerprints")
     first = staged(own.groupBy("fp").agg(F.min("id").alias("id")), "distinct-fingerprints")
-    component = connected_components(close_fingerprints(first, max_bits)).toDF("id", "component_id")
-    groups = first.join(component, "id", "left").select("fp", F.coalesce("component_id", "id").alias("component_id"))
+    # Fingerprints are linked, not ids: these may be null, and one id may have several texts.
+    links = close_fingerprints(first.select("fp", F.col("fp").alias("id")), max_bits)
+    linked = staged(connected_components(links).toDF("fp", "component").join(first, "fp"), "linked-fingerprints")
+    smallest = linked.groupBy("component").agg(F.min("id").alias("component_id"))
+    named = linked.join(smallest, "component").select("fp", "component_id")
+    groups = first.join(named, "fp", "left").select("fp", F.coalesce("component_id", "id").alias("component_id"))
     digits = F.lower(F.lpad(F.hex("fp"), 16, "0"))
     joined = own.join(staged(groups, "fingerprint-components"), "fp")
     return joined.select(F.col("id").alias("doc_id"), digits.alias("fingerprint"), "component_id")

@@ -22,12 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.llm.anchors import _mix, anchored_runs, gram_hashes
-from lakeloom.llm.filters import bitmap, marked
+from lakeloom.llm.filters import bitmap, key_hash, marked
 from lakeloom.llm.staging import staged, whole_groups
 from lakeloom.tables import load
 
 # Runs compared window by window in one go; larger groups are spread over the cluster.
 GROUP_LIMIT = 16_384
+# Larger groups of pieces are dealt to this many tasks.
+SPREAD_FROM, SHARES = 512, 64
 RUN = "gram long, whole long, row long, first long, last long"
 SPAN = "row long, start long, stop long"
 
@@ -84,21 +86,26 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield judged(held, start, True)
 
 
-def _fetch(texts: DataFrame, length: int, wanted: bytes) -> DataFrame:
-    """(gram, row, first, data): the bytes of the runs whose place is marked in ``wanted``."""
+def _fetch(texts: DataFrame, length: int, wanted: bytes, large: bytes) -> DataFrame:
+    """(gram, share, row, first, data): the bytes of the runs whose place is marked in ``wanted``.
+
+    ``share`` is 0, or from 1 on for a group that is marked in ``large`` and so divided by row.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packed = np.frombuffer(wanted, np.uint8)
+        packed, spread = np.frombuffer(wanted, np.uint8), np.frombuffer(large, np.uint8)
         for batch in batches:
             rows = batch.column(0).to_numpy()
             for number, first, last, _, gram, data, base in anchored_runs(batch.column(1).to_pylist(), length):
                 own = np.flatnonzero(marked(packed, rows[number], first)) if len(first) else []
                 if len(own):
                     pieces = [data[base[i] + first[i] : base[i] + last[i] + length].tobytes() for i in own]
-                    columns = [pa.array(gram[own].view(np.int64)), pa.array(rows[number[own]]), pa.array(first[own]), pa.array(pieces, pa.binary())]
-                    yield pa.record_batch(columns, names=["gram", "row", "first", "data"])
+                    key, row = gram[own].view(np.int64), rows[number[own]]
+                    share = np.where(marked(spread, key), 1 + (key_hash(row, first[own]) % np.uint64(SHARES)).astype(np.int64), 0)
+                    columns = [pa.array(key), pa.array(share), pa.array(row), pa.array(first[own]), pa.array(pieces, pa.binary())]
+                    yield pa.record_batch(columns, names=["gram", "share", "row", "first", "data"])
 
-    return texts.mapInArrow(run, "gram long, row long, first long, data binary")
+    return texts.mapInArrow(run, "gram long, share long, row long, first long, data binary")
 
 
 def _compare_windows(pieces: DataFrame, length: int, group_limit: int) -> DataFrame:
@@ -106,8 +113,8 @@ def _compare_windows(pieces: DataFrame, length: int, group_limit: int) -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["row", "start", "stop", "window"]
-        for table, hot in whole_groups(batches, ["gram"], group_limit):
-            gram, row, first = (np.asarray(table.column(c).combine_chunks()) for c in ("gram", "row", "first"))
+        for table, hot in whole_groups(batches, ["gram", "share"], group_limit):
+            gram, share, row, first = (np.asarray(table.column(c).combine_chunks()) for c in ("gram", "share", "row", "first"))
             data = table.column("data").to_pylist()
             sizes = np.array([len(d) - length + 1 for d in data])
             (every,) = gram_hashes(np.frombuffer(b"".join(data), np.uint8), (length,))
@@ -119,9 +126,10 @@ def _compare_windows(pieces: DataFrame, length: int, group_limit: int) -> DataFr
             same = window[order][1:] == window[order][:-1]
             twice = np.zeros(len(window), bool)
             twice[order] = np.r_[False, same] | np.r_[same, False]
-            if hot:
-                # One witness of each window goes on to meet the other pieces of the group.
+            if hot or share.any():
+                # One witness of each window of a divided group goes on to meet the group's other parts.
                 one = order[np.r_[True, ~same]]
+                one = one[hot | (share[piece[one]] > 0)]
                 at = first[piece[one]] + place[one]
                 yield _batch(names, row[piece[one]], at, at + length, window[one].view(np.int64))
             found = np.flatnonzero(twice)
@@ -133,7 +141,7 @@ def _compare_windows(pieces: DataFrame, length: int, group_limit: int) -> DataFr
                 spans = _batch(names[:3], row[own], first[own] + low, first[own] + high + length)
                 yield pa.record_batch([*spans.columns, pa.nulls(len(own), pa.int64())], names=names)
 
-    dealt = pieces.repartition("gram").sortWithinPartitions("gram")
+    dealt = pieces.repartition("gram", "share").sortWithinPartitions("gram", "share")
     found = staged(dealt.mapInArrow(run, f"{SPAN}, window long"), "window-spans")
     lone = found.where("window is not null")
     twice = staged(lone.groupBy("window").count().where("count > 1").select("window"), "repeated-windows")
@@ -181,7 +189,9 @@ def remove_repeated_strings(
     judged = "gram long, row long, first long, last long, repeated long, unsure long"
     found = staged(runs.mapInArrow(_compare_neighbours, judged), "compared-runs")
     whole = found.where("repeated = 1").select("row", F.col("first").alias("start"), (F.col("last") + length).alias("stop"))
-    pieces = _fetch(texts, length, bitmap(found.where("unsure = 1").select("row", "first")))
+    unsure = found.where("unsure = 1")
+    large = unsure.groupBy("gram").count().where(F.col("count") > SPREAD_FROM).select("gram")
+    pieces = _fetch(texts, length, bitmap(unsure.select("row", "first")), bitmap(large))
     spans = whole.unionByName(_compare_windows(pieces, length, group_limit))
     spans = staged(spans.groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans")), "spans")
 
@@ -205,6 +215,10 @@ def remove_repeated_strings(
 
 
 def repeated_strings_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per document, what is left without strings of 400 bytes that occur more than once in the corpus."""
+    """Per document, what is left without strings of 400 bytes that occur more than once in the corpus.
+
+    ``text`` is the rest as text; a character that was cut in two is replaced there.
+    """
     out = remove_repeated_strings(load(spark, tables_dir, "documents"))
-    return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    text = F.make_valid_utf8(F.col("kept").cast("string")).alias("text")
+    return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), text)

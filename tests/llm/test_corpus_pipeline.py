@@ -45,5 +45,20 @@ def test_one_of_many_copies_keeps_its_text(spark, sf0001):
     assert all(r.n_chars == (None if r.text is None else len(r.text)) for r in got)
 
 
+def test_rows_without_or_with_the_same_id_are_judged_one_by_one(spark, sf0001):
+    # Made-up documents; the passage comes from the benchmark table.
+    passage = spark.read.parquet(f"{sf0001}/benchmark.parquet").where("length(text) > 200").first().text
+    clean = "A quiet page about " + " ".join(f"thing{i}" for i in range(60))
+    rows = [(None, clean), (None, clean), (7, clean), (5, passage), (5, "Not the passage at all."), (None, passage), (None, "Something else.")]
+    docs = staged(spark.createDataFrame([(*r, len(r[1]), "x") for r in rows], "doc_id long, text string, n_chars long, line_dedup string"), "documents")
+    single = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, sf0001)
+    assert Counter((r.doc_id, r.text) for r in single.collect()) == Counter([(7, clean), (5, passage), *rows[4:5], rows[6]])
+    free = corpus_pipeline.remove_contaminated_documents(spark, docs, sf0001)
+    assert Counter((r.doc_id, r.text) for r in free.collect()) == Counter([*rows[:3], rows[4], rows[6]])
+    for stage in (corpus_pipeline.keep_good_documents, corpus_pipeline.remove_common_lines):
+        kept = stage(spark, docs, sf0001)
+        assert kept.dtypes == docs.dtypes and kept.where("line_dedup = 'x'").count() == kept.count() > 0
+
+
 def test_run(spark, sf0001):
     assert corpus_pipeline.run(spark, sf0001).columns == ["doc_id", "text", "lang", "source", "n_chars", "slot", "taken"]

@@ -67,6 +67,21 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert found == components(nodes, chain)
 
 
+def test_null_repeated_and_text_ids(spark):
+    # Made-up texts: two unrelated groups, in each of which a text without an id is the link.
+    rng = random.Random(11)
+    rows = []
+    for name in ("b", "a"):
+        words = [f"{name}{rng.randrange(99)}" for _ in range(500)]
+        near = " ".join([*words[:-1], "other"])
+        assert (plain_fingerprint(" ".join(words)) ^ plain_fingerprint(near)).bit_count() <= 3
+        rows += [(name + "1", " ".join(words)), (None, near), (name + "2", " ".join(words)), (name + "1", near)]
+    rows += [(None, "all alone here")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id string, text string")).select("doc_id", "component_id").collect()
+    expected = [(i, i and i[0] + "1") for i, _ in rows if i] + [(None, "a1"), (None, "b1"), (None, None)]
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(docs).count() == 0

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from lakeloom.llm import anchors
+from lakeloom.llm import anchors, suffix_dedup
 from lakeloom.llm.suffix_dedup import remove_repeated_strings
 
 
@@ -43,6 +43,8 @@ def corpus():
 
 @pytest.mark.parametrize(("group_limit", "partitions"), [(16384, 8), (3, 61)])
 def test_matches_plain_search(spark, group_limit, partitions, monkeypatch):
+    if group_limit == 3:
+        monkeypatch.setattr(suffix_dedup, "SPREAD_FROM", 2)
     texts = corpus()
     docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, row int")
     before = spark.conf.get("spark.sql.shuffle.partitions")
