@@ -20,10 +20,25 @@ from lakeloom.llm.staging import staged
 from lakeloom.tables import load
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """(row, doc): every document under a number of its own, since ids may be null or repeated.
+
+    ``docs`` is a written table, so each reading of it numbers its rows alike.
+    """
+    return docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
+
+
+def _without(numbered: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+    return numbered.join(staged(rows, name), "row", "left_anti").select("doc.*")
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier, learnt from all labelled documents, does not reject."""
-    bad = score_quality(docs, load(spark, tables_dir, "labels")).where("predicted = 0").select("doc_id")
-    return docs.join(staged(bad, "rejected"), "doc_id", "left_anti").select(*docs.columns)
+    numbered = _numbered(docs)
+    labels = load(spark, tables_dir, "labels").select("doc_id", "quality")
+    labels = numbered.select("row", F.col("doc.doc_id").alias("doc_id")).join(labels, "doc_id").select("row", "quality")
+    bad = score_quality(numbered, labels, "row", "doc.text").where("predicted = 0").select(F.col("doc_id").alias("row"))
+    return _without(numbered, bad, "rejected")
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,10 +51,11 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     """
     left, dropped = F.col("line_dedup.text"), F.col("line_dedup.n_dropped") > 0
     lost = dropped & ~left.rlike(r"[^\x20\x09-\x0D]")
-    text = F.when(dropped & ~lost, left).otherwise(F.col("text"))
+    text = F.when(dropped & ~lost, left).otherwise(F.col("doc.text"))
     columns = {"text": text, "n_chars": F.char_length(text).cast("long")}
-    doc = F.struct(*[columns[c].alias(c) if c in columns else F.col(c) for c in docs.columns])
-    cleaned = drop_common_lines(docs).select(F.monotonically_increasing_id().alias("row"), lost.alias("lost"), doc.alias("doc"))
+    doc = F.struct(*[(columns[c] if c in columns else F.col("doc").getField(c)).alias(c) for c in docs.columns])
+    cleaned = drop_common_lines(docs.select(F.struct("*").alias("doc")), "doc.doc_id", "doc.text")
+    cleaned = cleaned.select(F.monotonically_increasing_id().alias("row"), lost.alias("lost"), doc.alias("doc"))
     cleaned = staged(cleaned, "cleaned-documents")
     whole = cleaned.where("lost")
     smallest = F.min(F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "row"))["row"]
@@ -49,15 +65,18 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group."""
-    copies = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(staged(copies, "near-copies"), "doc_id", "left_anti").select(*docs.columns)
+    """The document with the smallest id of every near-duplicate group; documents without an id come last."""
+    numbered = _numbered(docs)
+    order = F.struct(F.col("doc.doc_id").isNull().alias("missing"), F.col("doc.doc_id").alias("doc_id"), "row")
+    groups = near_duplicates(numbered.withColumn("order", order), "order", "doc.text")
+    return _without(numbered, groups.where("doc_id != component_id").select("doc_id.row"), "near-copies")
 
 
 def remove_contaminated_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    found = contaminated_documents(docs, load(spark, tables_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(staged(found, "contaminated"), "doc_id", "left_anti").select(*docs.columns)
+    numbered = _numbered(docs)
+    found = contaminated_documents(numbered, load(spark, tables_dir, "benchmark"), "row", "doc.text")
+    return _without(numbered, found.select(F.col("doc_id").alias("row")).distinct(), "contaminated")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
