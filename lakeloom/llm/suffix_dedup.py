@@ -28,8 +28,8 @@ from lakeloom.tables import load
 
 # Runs compared window by window in one go; larger groups are spread over the cluster.
 GROUP_LIMIT = 16_384
-# Larger groups of pieces are dealt to this many tasks.
-SPREAD_FROM, SHARES = 512, 64
+# (size, shares): groups of more pieces are divided into this many shares; the last size passed counts.
+SPREAD = [(512, 8), (1 << 15, 512)]
 RUN = "gram long, whole long, row long, first long, last long"
 SPAN = "row long, start long, stop long"
 
@@ -86,14 +86,14 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield judged(held, start, True)
 
 
-def _fetch(texts: DataFrame, length: int, wanted: bytes, large: bytes) -> DataFrame:
+def _fetch(texts: DataFrame, length: int, wanted: bytes, large: list[tuple[bytes, int]]) -> DataFrame:
     """(gram, share, row, first, data): the bytes of the runs whose place is marked in ``wanted``.
 
-    ``share`` is 0, or from 1 on for a group that is marked in ``large`` and so divided by row.
+    ``share`` is 0, or from 1 on for a group that a bitmap of ``large`` marks, which is divided into as many shares.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packed, spread = np.frombuffer(wanted, np.uint8), np.frombuffer(large, np.uint8)
+        packed = np.frombuffer(wanted, np.uint8)
         for batch in batches:
             rows = batch.column(0).to_numpy()
             for number, first, last, _, gram, data, base in anchored_runs(batch.column(1).to_pylist(), length):
@@ -101,7 +101,10 @@ def _fetch(texts: DataFrame, length: int, wanted: bytes, large: bytes) -> DataFr
                 if len(own):
                     pieces = [data[base[i] + first[i] : base[i] + last[i] + length].tobytes() for i in own]
                     key, row = gram[own].view(np.int64), rows[number[own]]
-                    share = np.where(marked(spread, key), 1 + (key_hash(row, first[own]) % np.uint64(SHARES)).astype(np.int64), 0)
+                    share = np.zeros(len(key), np.int64)
+                    for bits, shares in large:
+                        dealt = 1 + (key_hash(row, first[own]) % np.uint64(shares)).astype(np.int64)
+                        share = np.where(marked(np.frombuffer(bits, np.uint8), key), dealt, share)
                     columns = [pa.array(key), pa.array(share), pa.array(row), pa.array(first[own]), pa.array(pieces, pa.binary())]
                     yield pa.record_batch(columns, names=["gram", "share", "row", "first", "data"])
 
@@ -190,8 +193,9 @@ def remove_repeated_strings(
     found = staged(runs.mapInArrow(_compare_neighbours, judged), "compared-runs")
     whole = found.where("repeated = 1").select("row", F.col("first").alias("start"), (F.col("last") + length).alias("stop"))
     unsure = found.where("unsure = 1")
-    large = unsure.groupBy("gram").count().where(F.col("count") > SPREAD_FROM).select("gram")
-    pieces = _fetch(texts, length, bitmap(unsure.select("row", "first")), bitmap(large))
+    sizes = staged(unsure.groupBy("gram").count().where(F.col("count") > SPREAD[0][0]), "large-groups")
+    large = [(bitmap(sizes.where(F.col("count") > size).select("gram")), shares) for size, shares in SPREAD]
+    pieces = _fetch(texts, length, bitmap(unsure.select("row", "first")), large)
     spans = whole.unionByName(_compare_windows(pieces, length, group_limit))
     spans = staged(spans.groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans")), "spans")
 

@@ -44,7 +44,7 @@ def corpus():
 @pytest.mark.parametrize(("group_limit", "partitions"), [(16384, 8), (3, 61)])
 def test_matches_plain_search(spark, group_limit, partitions, monkeypatch):
     if group_limit == 3:
-        monkeypatch.setattr(suffix_dedup, "SPREAD_FROM", 2)
+        monkeypatch.setattr(suffix_dedup, "SPREAD", [(2, 3), (5, 20)])
     texts = corpus()
     docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, row int")
     before = spark.conf.get("spark.sql.shuffle.partitions")
