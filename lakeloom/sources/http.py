@@ -98,5 +98,5 @@ def fetch_until_answered(symbols: DataFrame, fetch: Callable[[str], str], usable
             wait = wait * 2 or first_wait
             time.sleep(wait)
         answers = materialize(fetch_daily_quotes(due.select("symbol"), fetch, **fetching).select("symbol", "body"))
-        outcome = answers.join(due, "symbol").select("symbol", "request", F.coalesce(usable("body"), F.lit(False)).alias("succeeded"), "body")
+        outcome = answers.join(due, "symbol").select("symbol", "request", F.coalesce(usable(F.col("body")), F.lit(False)).alias("succeeded"), "body")
         append_table(outcome, ledger)
