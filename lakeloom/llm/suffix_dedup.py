@@ -28,8 +28,9 @@ from lakeloom.tables import load
 
 # Runs compared window by window in one go; larger groups are spread over the cluster.
 GROUP_LIMIT = 16_384
-# (size, shares): groups of more pieces are divided into this many shares; the last size passed counts.
-SPREAD = [(512, 8), (1 << 15, 512)]
+# (size, shares): groups of more pieces are divided into this many shares; the last size passed counts. Smaller ones
+# take a task about a second, less than the exchange of all their windows that a division costs.
+SPREAD = [(GROUP_LIMIT, 64), (64 * GROUP_LIMIT, 4096)]
 RUN = "gram long, whole long, row long, first long, last long"
 SPAN = "row long, start long, stop long"
 
