@@ -17,6 +17,7 @@ from lakeloom.tables import load, table_path
 
 MONTH_START, MONTH_END = "2012-09-01 00:00:00", "2012-10-01 00:00:00"
 SINCE = "2012-09-01 00:00:00"
+LIST_PAGE = (20, 40)
 CALENDAR_FIRST, CALENDAR_LAST = "2012-10-01", "2012-10-31"
 SPA_SUITE = {"facid": 9, "name": "Spa Suite", "membercost": 20, "guestcost": 30, "initialoutlay": 100000,
              "monthlymaintenance": 800}
@@ -64,6 +65,14 @@ def numbered_members(spark: SparkSession, d: str) -> DataFrame:
     return C.numbered_members(_members(spark, d))
 
 
+def member_list_page(spark: SparkSession, d: str) -> DataFrame:
+    return C.member_list_page(_members(spark, d), *LIST_PAGE)
+
+
+def recommendation_reach(spark: SparkSession, d: str) -> DataFrame:
+    return C.recommendation_reach(_members(spark, d))
+
+
 def top_facilities_with_ties(spark: SparkSession, d: str) -> DataFrame:
     return C.top_facilities(_bookings(spark, d))
 
@@ -448,3 +457,21 @@ FACILITY_MONTH_GRID_SQL = (
     + ", ".join(f"count(*) FILTER (WHERE facid = {i}) AS facility_{i}" for i in range(9))
     + " FROM club_bookings GROUP BY 1"
 )
+
+MEMBER_LIST_PAGE_SQL = """
+SELECT position, memid, surname, firstname
+FROM (SELECT *, row_number() OVER (ORDER BY surname NULLS LAST, firstname NULLS LAST, memid) - 1 AS position FROM club_members) m
+WHERE position >= 20 AND position < 40
+"""
+
+RECOMMENDATION_REACH_SQL = """
+WITH RECURSIVE links AS (
+  SELECT m.recommendedby AS above, m.memid FROM club_members m
+  WHERE m.recommendedby <> m.memid AND m.recommendedby IN (SELECT memid FROM club_members)),
+walk AS (SELECT above, memid, 1 AS steps FROM links
+         UNION SELECT w.above, l.memid, w.steps + 1 FROM walk w JOIN links l ON l.above = w.memid
+         WHERE w.steps < (SELECT count(*) FROM links)),
+reached AS (SELECT above, memid, min(steps) AS steps FROM walk WHERE above <> memid GROUP BY ALL)
+SELECT m.memid, count(*) FILTER (WHERE r.steps = 1) AS direct, count(r.memid) AS total, coalesce(max(r.steps), 0) AS levels
+FROM club_members m LEFT JOIN reached r ON r.above = m.memid GROUP BY m.memid
+"""

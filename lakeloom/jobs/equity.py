@@ -82,6 +82,14 @@ def stock_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.stock_performance(_gold(spark, tables_dir))
 
 
+def stock_drawdowns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.stock_drawdowns(_gold(spark, tables_dir))
+
+
+def stock_sector_beta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.stock_sector_beta(_gold(spark, tables_dir))
+
+
 def ticker_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     prices = E.validate_prices(_bronze(spark, tables_dir))
     companies = E.normalize_companies(_raw_companies(spark, tables_dir))
@@ -298,3 +306,24 @@ SELECT ticker, any_value(company_name) AS company_name, any_value(sector) AS sec
        arg_max(adj_close, date) / arg_min(adj_close, date) - 1 AS total_return, stddev_samp(daily_return) AS volatility
 FROM ({ENRICH_PRICES_SQL}) e GROUP BY ticker
 """
+
+STOCK_DRAWDOWNS_SQL = f"""
+WITH e AS (SELECT ticker, date, adj_close, max(adj_close) OVER (PARTITION BY ticker ORDER BY date) AS high FROM ({ENRICH_PRICES_SQL}) g),
+low AS (SELECT *, adj_close / high - 1 AS fall FROM e
+        QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY adj_close / high - 1, date) = 1)
+SELECT ticker, fall AS max_drawdown,
+       (SELECT max(e.date) FROM e WHERE e.ticker = low.ticker AND e.date <= low.date AND e.adj_close = low.high) AS peak_date,
+       date AS trough_date,
+       CASE WHEN fall < 0 THEN (SELECT min(e.date) FROM e WHERE e.ticker = low.ticker AND e.date > low.date AND e.adj_close >= low.high)
+       END AS recovered_date
+FROM low
+"""
+
+STOCK_SECTOR_BETA_SQL = f"""
+WITH pairs AS (SELECT e.ticker, e.sector, e.daily_return AS y, s.avg_daily_return AS x
+               FROM ({ENRICH_PRICES_SQL}) e LEFT JOIN ({SECTOR_DAILY_RETURN_SQL}) s
+               ON e.date = s.date AND e.sector = s.sector AND e.daily_return IS NOT NULL)
+SELECT ticker, sector, count(y) AS days, CASE WHEN min(x) < max(x) THEN covar_pop(y, x) / var_pop(x) END AS beta,
+       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(y, x) END AS correlation
+FROM pairs GROUP BY ticker, sector
+"""

@@ -138,6 +138,14 @@ def top_countries_by_revenue(spark: SparkSession, d: str) -> DataFrame:
     return R.top_countries_by_revenue(_tx(spark, d))
 
 
+def customer_retention(spark: SparkSession, d: str) -> DataFrame:
+    return R.customer_retention(_tx(spark, d))
+
+
+def customer_returns(spark: SparkSession, d: str) -> DataFrame:
+    return R.customer_returns(_tx(spark, d))
+
+
 def champion_customers(spark: SparkSession, d: str) -> DataFrame:
     """Customers scoring 5 on recency, frequency and monetary value (code '555')."""
     scores = R.rfm_scores(R.rfm_all(_tx(spark, d)))
@@ -378,3 +386,24 @@ FROM ({MONTHLY_ORDERS_SQL}) o JOIN ({MONTHLY_GROWTH_SQL}) g ON o.year_month IS N
 JOIN ({MONTHLY_ACTIVE_CUSTOMERS_SQL}) a ON o.year_month IS NOT DISTINCT FROM a.year_month
 JOIN ({NEW_VS_EXISTING_SQL}) n ON o.year_month IS NOT DISTINCT FROM n.year_month
 """
+
+CUSTOMER_RETENTION_SQL = f"""
+WITH tx AS (SELECT customer_id, year_month, year_month // 100 * 12 + year_month % 100 AS month FROM {_TX}),
+firsts AS (SELECT customer_id, min(year_month) AS cohort, min(month) AS first FROM tx WHERE customer_id IS NOT NULL GROUP BY 1),
+sizes AS (SELECT cohort, first, count(*) AS size FROM firsts GROUP BY ALL),
+grid AS (SELECT *, unnest(range((SELECT max(month) FROM tx) - first + 1)) AS months_since FROM sizes)
+SELECT g.cohort, CAST(g.months_since AS INTEGER) AS months_since, count(DISTINCT a.customer_id) AS customers,
+       count(DISTINCT a.customer_id) / g.size AS share
+FROM grid g LEFT JOIN (SELECT f.cohort, tx.month - f.first AS months_since, customer_id FROM tx JOIN firsts f USING (customer_id)) a
+  ON a.cohort = g.cohort AND a.months_since = g.months_since
+GROUP BY g.cohort, g.months_since, g.size
+"""
+
+CUSTOMER_RETURNS_SQL = f"""
+WITH sums AS (
+  SELECT customer_id, sum(line_amount) FILTER (WHERE NOT is_canceled) AS bought, -sum(line_amount) FILTER (WHERE is_canceled) AS returned
+  FROM {_TX} WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(DISTINCT is_canceled) = 2)
+SELECT customer_id, CAST(bought AS DECIMAL(38,2)) AS bought, CAST(returned AS DECIMAL(38,2)) AS returned,
+       CAST(returned AS DOUBLE) / nullif(CAST(bought AS DOUBLE), 0) AS return_rate
+FROM sums
+"""

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from lakeloom.functions.dates import date_series, in_period
 from lakeloom.functions.text import concat_present
 from lakeloom.operators import tables as T
-from lakeloom.operators.ranking import number_rows
+from lakeloom.operators.hierarchy import reach
+from lakeloom.operators.ranking import number_rows, running_count
 from lakeloom.operators.relational import attach_scalar, top_groups_with_ties
 
 MEMBER_COLUMNS = ["memid", "surname", "firstname", "address", "zipcode", "telephone", "recommendedby", "joindate"]
@@ -84,6 +85,24 @@ def numbered_members(members: DataFrame) -> DataFrame:
     return numbered.select(F.col("row_number").cast("bigint"), "memid", "firstname", "surname")
 
 
+def member_list_page(members: DataFrame, start: int, stop: int) -> DataFrame:
+    """Members at positions [start, stop) of the list by surname, first name and id; positions count from 0.
+
+    Positions come from the distributed numbering, so a page far down the
+    list costs as much as the first.
+    """
+    order = [F.col("surname").asc_nulls_last(), F.col("firstname").asc_nulls_last(), F.col("memid").asc_nulls_last()]
+    placed = running_count(members.select("memid", "surname", "firstname"), order, before="position", total="_members")
+    page = placed.where((F.col("position") >= start) & (F.col("position") < stop))
+    return page.select("position", "memid", "surname", "firstname")
+
+
+def recommendation_reach(members: DataFrame) -> DataFrame:
+    """Members each member brought in: directly, over any number of recommendations, and over how many at most."""
+    reached = reach(members.select("memid", "recommendedby"))
+    return reached.toDF("memid", "direct", "total", "levels")
+
+
 def top_facilities(bookings: DataFrame) -> DataFrame:
     return top_groups_with_ties(bookings, "facid", "slots", "total_slots")
 

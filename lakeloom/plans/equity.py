@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lakeloom.functions.dates import parse_date_strict
@@ -168,6 +169,53 @@ def industry_volatility(enriched: DataFrame, n: int = 20) -> DataFrame:
     return vol.groupBy("industry").agg(F.avg("volatility").alias("avg_20d_volatility"))
 
 
+def stock_drawdowns(enriched: DataFrame) -> DataFrame:
+    """The deepest fall of each ticker below its high so far, with the dates of that high, the low and the recovery.
+
+    A day is a record if its price equals the high so far. The peak is then the
+    last record up to the low, and the recovery the next record after it. A
+    window holds one ticker's trading days.
+    """
+    days = Window.partitionBy("ticker").orderBy("date")
+    until = days.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = days.rowsBetween(1, Window.unboundedFollowing)
+    highs = enriched.select("ticker", "date", "adj_close", F.max("adj_close").over(until).alias("high"))
+    record = F.when(F.col("adj_close") == F.col("high"), F.col("date"))
+    falls = highs.select(
+        "ticker", "date", (F.col("adj_close") / F.col("high") - 1).alias("fall"),
+        F.max(record).over(until).alias("peak"), F.min(record).over(after).alias("recovered"),
+    )
+    deepest = falls.groupBy("ticker").agg(F.min(F.struct("fall", "date", "peak", "recovered")).alias("low"))
+    recovered = F.when(F.col("low.fall") < 0, F.col("low.recovered"))
+    return deepest.select(
+        "ticker", F.col("low.fall").alias("max_drawdown"), F.col("low.peak").alias("peak_date"),
+        F.col("low.date").alias("trough_date"), recovered.alias("recovered_date"),
+    )
+
+
+def stock_sector_beta(enriched: DataFrame) -> DataFrame:
+    """Slope and correlation of each ticker's daily returns against the mean return of its sector.
+
+    The sector's mean is taken in a window over one sector's tickers on one
+    date, which spares a second run of the enrichment and a join.
+    """
+    sector = F.avg("daily_return").over(Window.partitionBy("date", "sector"))
+    paired = enriched.select("ticker", "sector", "daily_return", F.when(F.col("daily_return").isNotNull(), sector).alias("market"))
+    sums = paired.groupBy("ticker", "sector").agg(
+        F.count("daily_return").alias("days"),
+        F.covar_pop("daily_return", "market").alias("_covariance"),
+        F.var_pop("market").alias("_variance"),
+        F.corr("daily_return", "market").alias("_correlation"),
+        (F.min("market") < F.max("market")).alias("_market_moves"),
+        (F.min("daily_return") < F.max("daily_return")).alias("_stock_moves"),
+    )
+    return sums.select(
+        "ticker", "sector", "days",
+        F.when(F.col("_market_moves"), F.try_divide("_covariance", "_variance")).alias("beta"),
+        F.when(F.col("_market_moves") & F.col("_stock_moves"), F.col("_correlation")).alias("correlation"),
+    )
+
+
 def ticker_coverage(prices: DataFrame, companies: DataFrame) -> DataFrame:
     """Distinct tickers on each side and the priced tickers without a company (one row).
 

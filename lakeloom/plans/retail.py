@@ -202,6 +202,47 @@ def new_vs_existing(tx: DataFrame) -> DataFrame:
     )
 
 
+def month_number(year_month: str) -> Column:
+    """Months since year 0 of a YYYYMM key, so that the difference of two counts calendar months."""
+    return F.expr(f"CAST({year_month} div 100 * 12 + {year_month} % 100 - 1 AS INT)")
+
+
+def customer_retention(tx: DataFrame) -> DataFrame:
+    """Customers of each month's newcomers who are active 0, 1, 2 ... months later, up to the latest month of any line.
+
+    Lines shrink to one row per customer and month before anything else, so a
+    customer's window holds at most one row per calendar month.
+    """
+    active = tx.where("customer_id IS NOT NULL AND year_month IS NOT NULL").select("customer_id", "year_month").distinct()
+    active = active.withColumn("cohort", F.min("year_month").over(Window.partitionBy("customer_id")))
+    since = (month_number("year_month") - month_number("cohort")).alias("months_since")
+    counts = active.groupBy("cohort", since).agg(F.count(F.lit(1)).alias("customers"))
+    counts = materialize(counts)
+    latest = tx.agg(F.max("year_month").alias("latest")).select(month_number("latest")).scalar()
+    # At most one row per pair of calendar months from here on.
+    sizes = counts.where("months_since = 0").select("cohort", F.col("customers").alias("size"), latest.alias("latest"))
+    months = F.explode(F.sequence(F.lit(0), F.col("latest") - month_number("cohort")))
+    grid = sizes.select("cohort", "size", months.alias("months_since"))
+    customers = F.coalesce("customers", F.lit(0)).cast("bigint")
+    return grid.join(counts, ["cohort", "months_since"], "left").select(
+        "cohort", "months_since", customers.alias("customers"), (customers / F.col("size")).alias("share")
+    )
+
+
+def customer_returns(tx: DataFrame) -> DataFrame:
+    """Purchases, cancellations and their ratio per customer who has lines of both kinds."""
+    canceled = F.col("is_canceled")
+    sums = tx.where("customer_id IS NOT NULL").groupBy("customer_id").agg(
+        F.sum(F.when(~canceled, F.col("line_amount"))).cast("decimal(38,2)").alias("bought"),
+        (-F.sum(F.when(canceled, F.col("line_amount")))).cast("decimal(38,2)").alias("returned"),
+        F.count_if(canceled).alias("_canceled"),
+        F.count_if(~canceled).alias("_placed"),
+    )
+    rate = F.try_divide(F.col("returned").cast("double"), F.col("bought").cast("double"))
+    both = sums.where("_canceled > 0 AND _placed > 0")
+    return both.select("customer_id", "bought", "returned", rate.alias("return_rate"))
+
+
 def _rfm(lines: DataFrame, reference: Column) -> DataFrame:
     """Recency (whole days from the last purchase to ``reference``), distinct invoices and spend.
 
