@@ -64,6 +64,15 @@ def enrich_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return save_table_partitioned(gold, "equity.gold_enriched", ["ticker"]).select(*gold.columns)
 
 
+def returns_from_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily returns with their companies, from silver tables stored by ticker: later reads join and rank them without a shuffle."""
+    from lakeloom.sources.catalog import save_table_bucketed
+
+    prices, companies = _silver(spark, tables_dir)
+    by_ticker = lambda df, name: save_table_bucketed(df, f"equity.{name}_by_ticker", ["ticker"], buckets=32)
+    return E.enrich_prices(by_ticker(prices, "prices"), by_ticker(companies, "companies"))
+
+
 def sector_daily_return(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average daily return per sector and date, published as a gold table."""
     from lakeloom.sources.catalog import save_table

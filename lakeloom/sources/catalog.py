@@ -76,11 +76,7 @@ def repoint_table(spark: SparkSession, name: str, path: str, schema, fmt: str =
     Partition columns keep their declared type, so text values such as
     '007' read back unchanged.
     """
-    database, _, table = name.rpartition(".")
-    if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
-    # The new entry is completed under a name of its own; until then the old table stays readable.
-    fresh = f"{database}.{table}_{new_run_id()}" if database else f"{table}_{new_run_id()}"
+    fresh = _fresh_name(spark, name)
     if partition_by:
         ordered = [f for f in schema.fields if f.name not in partition_by]
         ordered += [schema[c] for c in partition_by]
@@ -90,11 +86,40 @@ def repoint_table(spark: SparkSession, name: str, path: str, schema, fmt: str =
         spark.sql(f"ALTER TABLE {_quote(fresh)} RECOVER PARTITIONS")
     else:
         spark.catalog.createTable(fresh, path=path, source=fmt, schema=schema)
+    _rename_over(spark, fresh, name)
+
+
+def _fresh_name(spark: SparkSession, name: str) -> str:
+    """A name in the same database (made if absent) under which a new entry is completed; until then the old table stays readable."""
+    database = name.rpartition(".")[0]
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
+    return f"{name}_{new_run_id()}"
+
+
+def _rename_over(spark: SparkSession, fresh: str, name: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
     spark.sql(f"ALTER TABLE {_quote(fresh)} RENAME TO {_quote(name)}")
     spark.catalog.refreshTable(name)
 
 
+def save_table_bucketed(df: DataFrame, name: str, by: Sequence[str], buckets: int = 200, root: str | None = None) -> DataFrame:
+    """Replace table ``name`` with the rows of ``df`` in ``buckets`` files, dealt by a hash of ``by``.
+
+    Tables with equal keys and bucket counts join on them, and each can be
+    grouped or windowed by them, without a shuffle. One task reads a bucket, so
+    use it for keys whose rows are bounded, such as one price a day; a key with a
+    large share of all rows belongs in an ordinary table, whose joins can be split.
+    """
+    spark = df.sparkSession
+    fresh = _fresh_name(spark, name)
+    # The shuffle deals rows as the buckets do, so that each task writes one file.
+    writer = df.repartition(buckets, *by).write.bucketBy(buckets, *by).sortBy(*by)
+    writer.option("path", snapshot_path(spark, name, root)).format("parquet").saveAsTable(fresh)
+    _rename_over(spark, fresh, name)
+    return spark.table(name)
+
+
 def write_partition_files(df: DataFrame, name: str, by: str, root: str | None = None) -> tuple[str, DataFrame]:
     """Write rows that are to replace whole partitions of table ``name``; returns their folder and the rows read back.
 

@@ -57,6 +57,49 @@ def test_jdbc_round_trip_on_embedded_database(spark):
     assert (lo, hi) == (1, 100) and back.count() == 100 and back.agg(F.sum("v")).first()[0] == 10100
 
 
+def test_uneven_keys_are_read_in_parts_of_similar_size(spark):
+    url = "jdbc:derby:memory:uneven_check;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    # Dense keys, a few far away, one key with a third of all rows, and rows without a key.
+    key = F.expr("CASE WHEN id < 400 THEN id - 200 WHEN id < 410 THEN id * 1000000000000 WHEN id < 1010 THEN 77 WHEN id < 1800 THEN 5000 + id END")
+    rows = spark.range(1820).select(key.alias("k"), F.col("id").alias("v"))
+    rows.write.format("jdbc").option("url", url).option("dbtable", "U").options(**props).mode("overwrite").save()
+    back = jdbc.read_jdbc_evenly(spark, url, "U", ['"k"', '"v"'], 10, props)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
+    sizes = [r[1] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) <= 182 and len(sizes) <= 24
+    # Without a second column the frequent key stays whole.
+    whole = jdbc.read_jdbc_evenly(spark, url, "U", ['"k"'], 10, props)
+    assert whole.count() == 1820 and max(r[1] for r in whole.groupBy(F.spark_partition_id()).count().collect()) == 601
+
+
+def test_even_read_of_an_empty_table_and_of_rows_added_after_the_count(spark):
+    url = "jdbc:derby:memory:late_check;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    rows = spark.range(100, 200).select(F.expr("nullif(id, 0)").alias("k"))
+    jdbc.create_jdbc_table(rows, url, "L", props)
+    assert jdbc.read_jdbc_evenly(spark, url, "L", ['"k"'], 4, props).count() == 0
+    jdbc.append_jdbc(rows, url, "L", props)
+    parts = jdbc.even_parts(spark, url, "L", ['"k"'], 4, props)
+    jdbc.append_jdbc(spark.createDataFrame([(-5,), (150,), (10**9,), (None,)], "k long"), url, "L", props)
+    assert spark.read.jdbc(url, "L", predicates=parts, properties=props).count() == 104
+
+
+def test_bucketed_tables_join_and_rank_without_a_shuffle(spark, sf0001):
+    from conftest import assert_same_rows, duck
+    from lakeloom.jobs import equity
+
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for _ in range(2):  # a second run replaces the tables
+            returns = equity.returns_from_buckets(spark, sf0001)
+        assert "Exchange" not in returns._jdf.queryExecution().executedPlan().toString()
+        assert_same_rows([tuple(r) for r in returns.collect()], duck(sf0001, equity.ENRICH_PRICES_SQL)[1])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_quote_client_runs_in_tasks_and_keeps_errors(spark):
     # A made-up service for the test: one symbol fails, the others answer with an empty series.
     def fetch(symbol: str) -> str:
