@@ -1,6 +1,6 @@
-"""Quality of whole texts by their labelled neighbours in a latent space of writing style.
+"""Quality of whole texts by their labelled neighbours in a latent space of words and writing style.
 
-Terms describe how a text is written rather than what it says: sequences of
+Terms are the words of a text and the way it is written: sequences of
 character classes (``A!! A!!``, ``a | a |``) and how often a word follows
 itself. Term weights come from all documents. A truncated singular value
 decomposition of labelled texts gives the latent space, and every document is
@@ -20,7 +20,11 @@ from pyspark.sql import functions as F
 from lakeloom.llm.staging import staged
 from lakeloom.tables import load
 
-TERMS = 2048
+# Terms of style and, after them, of words; words are hashed into theirs.
+STYLE_TERMS, WORD_TERMS = 2048, 2048
+TERMS = STYLE_TERMS + WORD_TERMS
+# Weight of words beside style: they are many and mostly tell the subject of a text, not its quality.
+WORD_WEIGHT = 0.3
 # Labelled texts the classifier learns from at most, dimensions of the latent space, and neighbours that vote.
 REFERENCES, DIMENSIONS, NEIGHBOURS = 4096, 64, 15
 # Scores from here on count as good.
@@ -41,8 +45,8 @@ CLASSES = _classes()
 SPACES = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
 
 
-def _spread(value: np.ndarray) -> np.ndarray:
-    return (value * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)).astype(np.int64) % (TERMS - 2) + 2
+def _spread(value: np.ndarray, terms: int) -> np.ndarray:
+    return (value * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)).astype(np.int64) % terms
 
 
 def text_terms(text: bytes) -> np.ndarray:
@@ -57,7 +61,7 @@ def text_terms(text: bytes) -> np.ndarray:
                 value = np.full(len(runs) - size + 1, size, np.uint64)
                 for at in range(size):
                     value = value * np.uint64(257) + runs[at : at + len(value)]
-                counts += np.bincount(_spread(value), minlength=TERMS)
+                counts += np.bincount(_spread(value, STYLE_TERMS - 2) + 2, minlength=TERMS)
         space = SPACES[data]
         first = np.flatnonzero(~space & np.r_[True, space[:-1]])
         if len(first):
@@ -67,6 +71,7 @@ def text_terms(text: bytes) -> np.ndarray:
             again = int((words[1:] == words[:-1]).sum())
             counts[0] += len(words) - again
             counts[1] += again
+            counts += np.bincount(_spread(words, WORD_TERMS) + STYLE_TERMS, minlength=TERMS)
     return counts
 
 
@@ -89,11 +94,22 @@ def _term_lists(docs: DataFrame) -> DataFrame:
 
 
 def _dense(terms: pa.Array, counts: pa.Array) -> np.ndarray:
-    """One row per text: the share of each term within the text, square-rooted so that common terms do not hide the rest."""
+    """One row per text: the share of each term among those of its kind, square-rooted so that common terms do not hide the rest."""
     out = np.zeros((len(terms), TERMS), np.float32)
     row = np.repeat(np.arange(len(terms)), [len(t) for t in terms])
     out[row, terms.flatten().to_numpy()] = counts.flatten().to_numpy()
-    return np.sqrt(out / np.maximum(out.sum(axis=1, keepdims=True), 1))
+    for kind in (out[:, :STYLE_TERMS], out[:, STYLE_TERMS:]):
+        kind /= np.maximum(kind.sum(axis=1, keepdims=True), 1)
+    return np.sqrt(out, out=out)
+
+
+def _main_axes(rows: np.ndarray) -> np.ndarray:
+    """The ``DIMENSIONS`` directions along which ``rows`` vary most, by repeated multiplication of a fixed random start."""
+    axes = np.random.default_rng(0).standard_normal((TERMS, DIMENSIONS + 16)).astype(np.float32)
+    for _ in range(12):
+        axes = np.linalg.qr(rows.T @ (rows @ axes))[0]
+    _, _, turned = np.linalg.svd(rows @ axes, full_matrices=False)
+    return (axes @ turned.T)[:, :DIMENSIONS]
 
 
 @dataclass
@@ -133,12 +149,12 @@ def fit_quality(terms: DataFrame, labels: DataFrame, references: int = REFERENCE
     """Learn from at most ``references`` rows of ``labels`` (doc_id, label), chosen by a hash of the id."""
     n_docs = terms.count()
     weights = np.log((1 + n_docs) / (1 + _document_counts(terms))).astype(np.float32) + 0.1
+    weights[STYLE_TERMS:] *= WORD_WEIGHT
     known = labels.where("label IN (0, 1)").join(terms, "doc_id").where(F.size("terms") > 0)
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(references).select("label", "terms", "counts").toArrow().combine_chunks()
     columns = [chosen.column(c).combine_chunks() for c in ("label", "terms", "counts")]
     rows = _dense(*columns[1:]) * weights
-    _, vectors = np.linalg.eigh((rows.T @ rows).astype(np.float64))
-    model = QualityModel(weights, vectors[:, ::-1][:, :DIMENSIONS].astype(np.float32), rows[:0, :DIMENSIONS], columns[0].to_numpy().astype(np.float64))
+    model = QualityModel(weights, _main_axes(rows), rows[:0, :DIMENSIONS], columns[0].to_numpy().astype(np.float64))
     model.vectors = model.latent(rows / weights)
     return model
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from string import ascii_lowercase
+
 from pyspark.sql import functions as F
 
 from lakeloom.llm.quality import document_quality, score_quality, text_terms
@@ -34,3 +37,14 @@ def test_odd_rows(spark):
     nothing = score_quality(docs, labels.limit(0))
     assert {r.score for r in nothing.collect()} == {0.5}
     assert score_quality(docs.limit(0), labels).where(F.col("score") >= 0).count() == 0
+
+
+def test_texts_that_differ_in_words_only(spark):
+    # Made up for the test: random words, of which a fifth come from a vocabulary of good or of bad texts.
+    rng = random.Random(1)
+    vocabulary = lambda size: ["".join(rng.choices(ascii_lowercase, k=rng.randint(3, 9))) for _ in range(size)]
+    own, shared = [vocabulary(40), vocabulary(40)], vocabulary(400)
+    text = lambda label: " ".join(rng.choice(own[label] if rng.random() < 0.2 else shared) for _ in range(rng.randint(40, 120)))
+    docs = spark.createDataFrame([(i, text(i % 2), i % 2) for i in range(600)], "doc_id long, text string, quality int")
+    unseen = score_quality(docs, docs.where("doc_id < 400")).where("doc_id >= 400")
+    assert unseen.where("(score >= 0.5) = (doc_id % 2 = 1)").count() >= 190
