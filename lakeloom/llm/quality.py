@@ -150,8 +150,12 @@ def fit_quality(terms: DataFrame, labels: DataFrame, references: int = REFERENCE
     n_docs = terms.count()
     weights = np.log((1 + n_docs) / (1 + _document_counts(terms))).astype(np.float32) + 0.1
     weights[STYLE_TERMS:] *= WORD_WEIGHT
-    known = labels.where("label IN (0, 1)").join(terms, "doc_id").where(F.size("terms") > 0)
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(references).select("label", "terms", "counts").toArrow().combine_chunks()
+    usable = terms.where(F.size("terms") > 0)
+    order = [F.xxhash64("doc_id"), F.col("doc_id"), F.col("label")]
+    # Only ids are shuffled; the terms of the chosen rows, whose number is bounded, are then looked up where they lie.
+    known = labels.where("label IN (0, 1)").distinct().join(usable.select("doc_id"), "doc_id", "left_semi").orderBy(*order).limit(references)
+    chosen = usable.join(F.broadcast(known), "doc_id").orderBy(*order).limit(references)
+    chosen = chosen.select("label", "terms", "counts").toArrow().combine_chunks()
     columns = [chosen.column(c).combine_chunks() for c in ("label", "terms", "counts")]
     rows = _dense(*columns[1:]) * weights
     model = QualityModel(weights, _main_axes(rows), rows[:0, :DIMENSIONS], columns[0].to_numpy().astype(np.float64))
