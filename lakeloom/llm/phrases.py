@@ -126,7 +126,8 @@ def _count(texts: list[bytes], lang: str, stop: int, shards: int, longest: int,
         first, n, _ = _distinct(number[counted])
         at = counted[first]
         yield from _rows(vocabulary, [code[place[at] + k] for k in range(length)], active[at], n, lang)
-        since = _dated(hashes, reached) if length < longest else since
+        # By a collision a phrase may seem older than its parts, but no place of it was seen before they were active.
+        since = np.maximum(active, _dated(hashes, reached)) if length < longest else since
 
 
 def _rows(vocabulary: pa.BinaryArray, words: list[np.ndarray], active: np.ndarray, n: np.ndarray, lang: str) -> Iterator[pa.RecordBatch]:

@@ -7,9 +7,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lakeloom.llm import phrases
+from lakeloom.llm.filters import BITS, bitmap, key_hash
 from lakeloom.llm.phrases import collocations
 
 
@@ -69,6 +71,17 @@ def test_late_phrases_are_found(spark):
     assert got == {"p q r": 10, "s t": 10}
 
 
+def test_phrase_that_seems_older_than_its_words_is_counted_whole(spark, monkeypatch):
+    # Each third of the rows holds "u v w" four times, so its words reach the threshold late; its pairs seem to have reached it at once.
+    pairs = pa.record_batch([["en"] * 2, ["u v", "v w"], pa.array([2, 2], pa.int32())], names=phrases.PHRASE)
+    hashes = next(phrases._phrase_hashes([pairs])).column(0).to_numpy()
+    seeming = np.zeros(1 << BITS, bool)
+    seeming[key_hash(hashes).astype(np.int64)] = True
+    monkeypatch.setattr(phrases, "bitmap", lambda keys: phrases._united(bitmap(keys), np.packbits(seeming).tobytes()))
+    docs = spark.createDataFrame([("en", "u v w")] * 12, "lang string, text string").coalesce(1)
+    assert [(r.phrase, r.a) for r in collocations(docs).collect()] == [("u v w", 12)]
+
+
 def test_no_rows(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
 
