@@ -13,11 +13,13 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.functions.dates import elapsed_days, parse_timestamp_ntz, year_month
-from lakeloom.operators.ranking import bins_from_edges, exact_quantiles, quantile_edges, rank_bins, running_count
+from lakeloom.operators.ranking import bins_from_edges, exact_quantiles, number_rows, quantile_edges, rank_bins, running_count
 from lakeloom.operators.relational import label_when, period_change, top_groups
 from lakeloom.session import materialize
 
@@ -412,29 +414,78 @@ def customers_per_country(tx: DataFrame) -> DataFrame:
     )
 
 
+# Blocks into which products are divided, and scores (customers times products) that one task holds for a block.
+PRODUCT_BLOCKS = 32
+SCORES_PER_TASK = 8_000_000
+
+
+def count_pairs(baskets: DataFrame) -> DataFrame:
+    """(block, product, other, invoices): how many baskets hold both products; ``other`` may be the product itself.
+
+    ``baskets`` has an array of distinct product numbers per invoice. A basket
+    travels once to every block in which it has products, and the task of a
+    block makes and counts its pairs, so no pair is shuffled.
+    """
+    blocks = F.array_distinct(F.transform("products", lambda p: p % PRODUCT_BLOCKS))
+    # More partitions than blocks, so that few blocks share a task.
+    dealt = baskets.select("products", F.explode(blocks).alias("block")).repartition(4 * PRODUCT_BLOCKS, "block")
+    own = F.filter("products", lambda p: p % PRODUCT_BLOCKS == F.col("block"))
+    pairs = dealt.select("block", "products", F.explode(own).alias("product"))
+    pairs = pairs.select("block", "product", F.explode("products").alias("other"))
+    return pairs.groupBy("block", "product", "other").agg(F.count(F.lit(1)).alias("invoices"))
+
+
+def _best_of_block(k: int):
+    """Adds up the scores of some customers for one block of products and keeps the k best of each customer."""
+
+    def add(rows: pa.Table) -> pa.Table:
+        owners, pairs = rows["customers"].combine_chunks(), rows["pairs"].combine_chunks()
+        customers, products = np.unique(owners.flatten()), np.unique(pairs.flatten().field("product"))
+        scores = np.zeros((len(customers), len(products)), np.int64)
+        held = np.zeros(scores.shape, bool)
+        for other, who, pair in zip(rows["other"].to_numpy(), owners, pairs, strict=True):
+            at = np.searchsorted(customers, who.values)
+            to = np.searchsorted(products, pair.values.field("product"))
+            scores[np.ix_(at, to)] += pair.values.field("invoices").to_numpy()
+            held[np.ix_(at, np.flatnonzero(products == other))] = True
+        scores[held] = 0
+        # A stable sort leaves equal scores in the order of the products.
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+        found = np.take_along_axis(scores, best, 1)
+        who = np.repeat(customers, best.shape[1])[found.ravel() > 0]
+        best, found = best[found > 0], found[found > 0]
+        return pa.table({"customer_id": who, "product": products[best], "score": found})
+
+    return add
+
+
 def recommend_products(tx: DataFrame, customers: DataFrame, k: int = 5) -> DataFrame:
     """The k products most often bought together with those of each customer, who holds none of them yet.
 
-    Two products' pair count is the number of invoices that hold both. Only
-    products of the given customers are paired with others. Baskets are
-    distinct products, so the catalogue bounds them; pairs are counted on each
-    executor before the shuffle. Postage and fees, whose codes do not start
-    with a digit, are no products.
+    Two products' pair count is the number of invoices that hold both. Pairs
+    and scores are added up block by block, as in a product of large matrices:
+    a task gets what its block of products needs and holds its sums, so what
+    is shuffled follows the baskets and not their pairs. Postage and fees,
+    whose codes do not start with a digit, are no products.
     """
     lines = clean_lines(tx).where(F.col("stock_code").rlike("^[0-9]"))
-    held = lines.join(customers.select("customer_id"), "customer_id", "left_semi").select("customer_id", "stock_code")
+    # Numbers in the order of the codes, so that ties are broken alike.
+    products = number_rows(lines.select("stock_code").distinct(), ["stock_code"], "product")
+    products = materialize(products.select("stock_code", F.col("product").cast("int").alias("product")))
+    lines = lines.join(products, "stock_code").select("customer_id", "invoice_no", "product")
+    held = lines.join(customers.select("customer_id"), "customer_id", "left_semi").select("customer_id", F.col("product").alias("other"))
     held = materialize(held.distinct())
-    baskets = materialize(lines.select("invoice_no", "stock_code").distinct())
-    owned = baskets.join(held.select("stock_code").distinct(), "stock_code", "left_semi")
-    owned = owned.select("invoice_no", F.col("stock_code").alias("owned"))
-    pairs = owned.join(baskets, "invoice_no").where(F.col("owned") != F.col("stock_code"))
-    pairs = pairs.groupBy("owned", "stock_code").agg(F.count(F.lit(1)).alias("invoices"))
-    scores = held.toDF("customer_id", "owned").join(pairs, "owned").groupBy("customer_id", "stock_code")
-    new = scores.agg(F.sum("invoices").alias("score")).join(held, ["customer_id", "stock_code"], "left_anti")
-    order = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), F.col("stock_code"))
-    return new.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        "customer_id", "rank", "stock_code", "score"
-    )
+    shares = held.select("customer_id").distinct().count() * products.count() // (PRODUCT_BLOCKS * SCORES_PER_TASK) + 1
+    share = F.pmod(F.hash("customer_id"), F.lit(shares)).alias("share")
+    owners = held.groupBy("other", share).agg(F.collect_list("customer_id").alias("customers"))
+
+    pairs = count_pairs(lines.groupBy("invoice_no").agg(F.collect_set("product").alias("products")))
+    pairs = pairs.groupBy("block", "other").agg(F.collect_list(F.struct("product", "invoices")).alias("pairs"))
+    scores = owners.join(pairs, "other").groupBy("share", "block")
+    best = scores.applyInArrow(_best_of_block(k), "customer_id bigint, product int, score bigint")
+    order = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), F.col("product"))
+    best = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return best.join(products, "product").select("customer_id", "rank", "stock_code", "score")
 
 
 def monthly_report(tx: DataFrame) -> DataFrame:

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
+import re
 import tempfile
+from collections import Counter
 from decimal import Decimal
 from types import SimpleNamespace
 
@@ -40,6 +43,37 @@ def test_recommendations_count_shared_invoices_once(spark):
     assert [tuple(r) for r in R.recommend_products(tx, customers, k=1).collect()] == [(1, 1, "1C", 3)]
 
 
+@pytest.mark.parametrize("scores_per_task", [1, 1000])
+def test_recommendations_equal_plain_counting(spark, monkeypatch, scores_per_task):
+    monkeypatch.setattr(R, "SCORES_PER_TASK", scores_per_task)
+    draw = random.Random(5)
+    # Made-up baskets over more products than there are blocks; every customer has several.
+    baskets = {i: (i % 9, draw.sample(range(100, 145), draw.randint(1, 8))) for i in range(70)}
+    rows = [(str(i), f"{p}A", "2011-01-01 10:00:00", c) for i, (c, products) in baskets.items() for p in products]
+    wanted = []
+    for customer in range(4):
+        held = {p for c, products in baskets.values() if c == customer for p in products}
+        scores = Counter()
+        for _, products in baskets.values():
+            for p in set(products) - held:
+                scores[p] += len(held & set(products))
+        best = sorted((-n, p) for p, n in scores.items() if n)[:5]
+        wanted += [(customer, rank, f"{p}A", -n) for rank, (n, p) in enumerate(best, 1)]
+    customers = spark.createDataFrame([(c,) for c in range(4)], "customer_id bigint")
+    got = R.recommend_products(R.prepare_transactions(_lines(spark, rows)), customers)
+    assert sorted(map(tuple, got.collect())) == wanted
+
+
+def test_recommendations_shuffle_baskets_but_no_pairs(spark):
+    rows = [(str(i), f"{p}A", "2011-01-01 10:00:00", 1) for i in range(3) for p in range(60)]
+    customers = spark.createDataFrame([(1,)], "customer_id bigint")
+    got = R.recommend_products(R.prepare_transactions(_lines(spark, rows)), customers)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    # A shuffle by two products would carry pairs.
+    keys = re.findall(r"Exchange hashpartitioning\(([^)]*), \d+\)", plan)
+    assert keys and not [k for k in keys if len(re.findall(r"(?:product|other|owned|stock_code)#", k)) > 1]
+
+
 def test_checked_panel_and_quarantine_hold_every_row(spark):
     rows = [
         (2000, "A", "X", 1.5), (2000, "A", "X", 1.5), (2001, "A", "X", 0.0), (2002, "A", "X", 1.0), (2002, "A", "X", 2.0),
