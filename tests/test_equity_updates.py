@@ -102,6 +102,19 @@ def test_partitions_are_replaced_added_and_dropped(spark):
     assert spark.table(table).where("k = 'new'").count() == 0
 
 
+def test_many_partitions_are_replaced_without_a_task_for_each(spark):
+    table, group = f"p{uuid.uuid4().hex}.t", uuid.uuid4().hex
+    context = spark.sparkContext
+    context.setJobGroup(group, "replace partitions")
+    path, rows = write_partition_files(spark.range(150).selectExpr("CAST(id AS string) AS k", "id AS v"), table, "k")
+    replace_partitions(spark, table, "k", path, rows)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = context.statusTracker()
+    stages = [jobs.getStageInfo(s) for j in jobs.getJobIdsForGroup(group) for s in jobs.getJobInfo(j).stageIds]
+    assert 0 < sum(s.numTasks for s in stages if s) < 150
+    assert {(r.k, r.v) for r in spark.table(table).collect()} == {(str(i), i) for i in range(150)}
+
+
 def test_streams_over_a_table_of_several_files(spark, sf0001):
     tables = tempfile.mkdtemp(prefix="parts-")
     for name in ("price_bars", "company_profiles", "host_captures", "host_info", "retail_lines"):
