@@ -186,3 +186,48 @@ def test_emptied_bookings_table_keeps_its_schema(spark, sf0001):
     assert table.count() == 0
     assert table.dtypes == [("bookid", "bigint"), ("facid", "bigint"), ("memid", "bigint"),
                             ("starttime", "timestamp_ntz"), ("slots", "int")]
+
+
+RAW_BARS = "file_name string, date string, open double, high double, low double, close double, adj_close double, volume string"
+RAW_COMPANIES = "ticker string, company_name string, short_name string, sector string, industry string, exchange string, market_cap string, website string"
+
+
+def _raw_bars(spark, closes):
+    return spark.createDataFrame([(f, f"2024-01-0{d}", 1.0, 2.0, 1.0, 1.0, c, "5") for f, d, c in closes], RAW_BARS)
+
+
+def test_daily_job_counts_bad_rows_while_it_writes_them(spark, monkeypatch):
+    plans = {}
+    for name in ("silver_gate", "gold_gate"):
+        gate = getattr(E, name)
+
+        def watched(*args, gate=gate, name=name):
+            report = gate(*args)
+            plans[name] = report._jdf.queryExecution().executedPlan().toString()
+            return report
+
+        monkeypatch.setattr(E, name, watched)
+    companies = spark.createDataFrame([("A", "a", "a", "Tech", "Soft", "X", "1", None), ("B", "b", "b", "Tech", "Soft", "X", "1", None)], RAW_COMPANIES)
+    # Both returns of A and the one of B are above 90 %.
+    bars = _raw_bars(spark, [("A.csv", 2, 1.0), ("A.csv", 3, 2.0), ("A.csv", 4, 9.0), ("B.csv", 2, 1.0), ("B.csv", 3, 5.0), (".csv", 3, 5.0)])
+    with pytest.raises(Q.DataQualityError) as err:
+        E.run_daily_job(bars, companies, database="counted_rules")
+    assert (err.value.dataset, err.value.rule, err.value.violations) == ("gold_enriched", "return_out_of_range", 3)
+    assert spark.table("counted_rules.silver_prices").count() == 5
+    assert not spark.catalog.tableExists("counted_rules.gold_enriched")
+    # Silver prices are read for their repeated keys only, gold rows not at all.
+    assert plans["silver_gate"].count("ReadSchema: struct<date:date>") == 1 and ":double" not in plans["silver_gate"]
+    assert "FileScan" not in plans["gold_gate"]
+
+
+def test_daily_job_without_matching_companies_publishes_an_empty_gold_table(spark):
+    companies = spark.createDataFrame([("Z", "z", "z", "Tech", "Soft", "X", "1", None)], RAW_COMPANIES)
+    gold = E.run_daily_job(_raw_bars(spark, [("A.csv", 2, 1.0)]), companies, database="no_matches")
+    assert gold.count() == 0 and gold.columns == E.ENRICHED_COLUMNS
+
+
+def test_the_first_declared_rule_with_violations_is_reported(spark):
+    rows = [("t", "late", 5, 2000), ("t", "early", 1, 1000), ("t", "unknown", None, 0), ("t", "fine", 0, 1)]
+    with pytest.raises(Q.DataQualityError) as err:
+        Q.enforce(spark.createDataFrame(rows, "dataset string, rule string, violations bigint, rule_order int"))
+    assert (err.value.rule, err.value.violations) == ("early", 1)
