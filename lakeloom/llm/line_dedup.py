op4_drop_common_lines: make the compared form of a line once per test

Symptom: removing common lines took more than twice the CPU of counting them, over the same texts.
Evidence: the plan lower-cased and stripped each line three times, once for each use of its key in the test; that stage took 81 s of JVM CPU, the counting stage 33 s (0.51 GB of documents).
Fix: the key is passed to the test as the element of a one-element array, so that it is computed once and dropped with its line.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 385 -> 264 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 2567 -> 1462 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 41 -> 26 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 0.6 GB of input CPU 250 -> 198 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -45,7 +45,8 @@ def _without_join(rows: DataFrame, common: DataFrame) -> DataFrame:
     """Lines tested where they stand: no text is shuffled."""
     test = _is_common(common)
     lines = rows.withColumn("line", F.split("text", "\n", -1))
-    stay = F.filter("line", lambda line: ~test(_line_key(line)))
+    # The test reads the key several times. As the element of an array it is made once.
+    stay = F.filter("line", lambda line: ~F.exists(F.array(_line_key(line)), test))
     lines = lines.withColumn("stay", stay)
     return lines.select("row", F.size("line").alias("n_lines"), F.size("stay").alias("n_kept"), F.array_join("stay", "\n").alias("text"))
 

@@ -34,6 +34,12 @@ def test_a_line_repeated_in_one_document_counts_once(spark):
     assert drop_common_lines(docs.limit(0)).count() == 0
 
 
+def test_the_compared_form_of_a_line_is_made_once_per_test(spark):
+    docs = spark.createDataFrame([(i, "Shared\nlast") for i in range(3)], "doc_id long, text string")
+    plan = drop_common_lines(docs, min_docs=3)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("trim(") == 1
+
+
 def test_matches_sql(spark, sf001):
     cols, rows = duck(sf001, COMMON_LINES_REMOVED_SQL, ["documents"])
     got = common_lines_removed(spark, sf001)
