quote_weekly_job: spread the company folders over many tasks

Symptom: one task wrote the folders of all companies while the rest of the cluster was idle.
Evidence: adaptive execution merges parts by their bytes, and weekly maxima are small: 204 companies were written by one task in 2.7 s. With 2,550 responses, a fifth of them of one company, that task took 35.1 s of a local run.
Fix: the table's partition values are dealt over the session's shuffle partitions. A company has one row a week, so none can fill a task. Other partitioned tables are balanced by size as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 270 -> 298 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 36 -> 4 s, peak JVM execution memory of a task 38 -> 36 MB; at 6 GB of input CPU 754 -> 814 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 34 -> 7 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 283 -> 293 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 37 -> 4 s, peak JVM execution memory of a task 38 -> 36 MB.

@@ -468,5 +468,6 @@ def run_quote_job(quotes: DataFrame, table: str = "quotes.weekly_max_close", roo
     from lakeloom.sources.catalog import save_table_partitioned
 
     weekly = weekly_max_close(flatten_quote_bodies(quotes))
-    saved = save_table_partitioned(weekly, table, ["company"], root=root)
+    # A company has one row a week, however many responses it had.
+    saved = save_table_partitioned(weekly, table, ["company"], root=root, small_partitions=True)
     return saved.select("company", "year", "week", "max_closing_price")

@@ -50,17 +50,24 @@ def publish_snapshot(
     root: str | None = None,
     fmt: str = "parquet",
     run_id: str | None = None,
+    small_partitions: bool = False,
 ) -> str:
     """Write ``df`` to a fresh snapshot directory and point catalog table ``name`` at it.
 
     Partitioned tables are rebalanced by their partition columns first, so
     each task writes few files per partition instead of one per key it saw;
     adaptive execution splits a partition value holding a large share of the
-    rows over several tasks instead of one. Returns the snapshot path.
+    rows over several tasks instead of one. It also merges parts up to a size
+    in bytes, which leaves thousands of values of a few rows, a file each, to
+    one task. For values whose rows are bounded, ``small_partitions`` deals them
+    over the session's shuffle partitions instead. Returns the snapshot path.
     """
     spark = df.sparkSession
     path = snapshot_path(spark, name, root, run_id)
-    writer_df = df.hint("rebalance", *partition_by) if partition_by else df
+    if partition_by and small_partitions:
+        writer_df = df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *partition_by)
+    else:
+        writer_df = df.hint("rebalance", *partition_by) if partition_by else df
     writer = writer_df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -174,12 +181,12 @@ def save_table(df: DataFrame, name: str, partition_by: Sequence[str] = (), root:
 
 
 def save_table_partitioned(
-    df: DataFrame, name: str, by: Sequence[str], fmt: str = "parquet", root: str | None = None
+    df: DataFrame, name: str, by: Sequence[str], fmt: str = "parquet", root: str | None = None, small_partitions: bool = False
 ) -> DataFrame:
-    """Partitioned table, one directory per key. Delta needs its package in the session."""
+    """Partitioned table, one directory per key (see ``publish_snapshot``). Delta needs its package in the session."""
     if fmt == "delta" and not _delta_available(df.sparkSession):
         raise ValueError("the session has no Delta package; use another format")
-    publish_snapshot(df, name, by, root, fmt=fmt)
+    publish_snapshot(df, name, by, root, fmt=fmt, small_partitions=small_partitions)
     return df.sparkSession.table(name)
 
 

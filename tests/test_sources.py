@@ -144,3 +144,13 @@ def test_csv_typed_and_inferred(spark):
     assert typed.count() == 2
     inferred = files.read_csv_inferred(spark, os.path.join(root, "members.csv"))
     assert dict(inferred.dtypes)["memid"] == "int"
+
+
+def test_many_small_partitions_are_written_by_many_tasks(spark):
+    df = spark.range(400).selectExpr("if(id % 40 = 0, null, concat('k ', id % 40)) AS name", "id")
+    root = tempfile.mkdtemp(prefix="small-partitions-")
+    back = catalog.save_table_partitioned(df, "checks.small_partitions", ["name"], root=root, small_partitions=True)
+    assert sorted(map(repr, back.select("name", "id").collect())) == sorted(map(repr, df.collect()))
+    files = [f for _, _, names in os.walk(root) for f in names if f.startswith("part-")]
+    # One file per value, and the number after "part-" is the task's.
+    assert len(files) == 40 and len({f.split("-")[1] for f in files}) > 4
