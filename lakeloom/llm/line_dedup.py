op4_drop_common_lines: lower-case ASCII lines with lower()

Symptom: most CPU of counting and removing common lines went into lower-casing the letters A to Z.
Evidence: translate() looks up every character; over 98 MB of documents it took most of the time of the whole line key.
Fix: lines of ASCII alone go through lower(), which gives the same text. Other lines keep translate(), so letters beyond A to Z stay as they are.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 385 -> 264 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 2567 -> 1462 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 41 -> 26 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 0.6 GB of input CPU 250 -> 198 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -19,7 +19,10 @@ BUCKETS = 4096
 
 def _line_key(line: Column) -> Column:
     """The compared form of a line: A-Z lower-cased, white space stripped at both ends."""
-    return F.btrim(F.translate(line, string.ascii_uppercase, string.ascii_lowercase), F.lit(SPACE))
+    # In lines of ASCII alone, lower() does the same as translate(), which looks up every character, in a fraction of the time.
+    ascii_only = F.octet_length(line) == F.char_length(line)
+    lowered = F.when(ascii_only, F.lower(line)).otherwise(F.translate(line, string.ascii_uppercase, string.ascii_lowercase))
+    return F.btrim(lowered, F.lit(SPACE))
 
 
 def _key_hash(key: Column) -> list[Column]:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import string
+
 import pytest
 from conftest import assert_same_rows, duck
 from pyspark.sql import functions as F
 
-from lakeloom.llm.line_dedup import COMMON_LINES_REMOVED_SQL, common_lines_removed, drop_common_lines
+from lakeloom.llm.line_dedup import COMMON_LINES_REMOVED_SQL, SPACE, _line_key, common_lines_removed, drop_common_lines
 
 
 @pytest.mark.parametrize("lookup_limit", [0, 1000])
@@ -40,6 +42,17 @@ def test_the_compared_form_of_a_line_is_made_once_per_test(spark):
     assert plan.count("trim(") == 1
 
 
+def test_only_a_to_z_are_lower_cased_in_the_compared_form(spark):
+    texts = ["ABC z", " Ünder ÄRGER\t", "ΣΟΦΟΣ Q", "İI", "ǅ X", "Ⅷ V", "漢字 Kanji", "", "\x00A", "\u212a Kelvin sign"]
+    # Made-up bytes that are no valid UTF-8: single ones count as one character each, like ASCII.
+    broken = [b"A\xffB", b"\x80\x81 Q", b"\xc3(X", b"\xe2\x82", b"\xf0\x9f\x98Z", b"\xc1\x81K"]
+    lines = spark.createDataFrame([(bytearray(t.encode()),) for t in texts] + [(bytearray(b),) for b in broken], "raw binary").select(F.col("raw").cast("string").alias("line"))
+    plain = F.btrim(F.translate("line", string.ascii_uppercase, string.ascii_lowercase), F.lit(SPACE))
+    assert lines.where(_line_key(F.col("line")) != plain).count() == 0
+    got = [r[0] for r in lines.select(_line_key(F.col("line"))).limit(4).collect()]
+    assert got == ["abc z", "Ünder Ärger", "ΣΟΦΟΣ q", "İi"]
+
+
 def test_matches_sql(spark, sf001):
     cols, rows = duck(sf001, COMMON_LINES_REMOVED_SQL, ["documents"])
     got = common_lines_removed(spark, sf001)
